@@ -229,3 +229,19 @@ def language_push_checkouts(raw: DataFrame, language: str = "JavaScript") -> Dat
         F.col("repository.owner").alias("owner"), F.col("repository.name").alias("name"),
         F.col("repository.url").alias("url"), F.col("payload.head").alias("head"),
     ).distinct()
+
+
+def ordered_event_page(events: DataFrame, offset: int = 0, n: int = 100, event_type: str | None = None) -> DataFrame:
+    """Rows ``offset+1`` to ``offset+n`` of the events in time order (nulls last, then event id), ranked.
+
+    The page is the feature here: Spark plans ``orderBy().offset().limit()`` as a
+    per-partition top-k, so only ``offset + n`` rows per partition are kept.
+    """
+    from pyspark.sql import Window
+
+    ev = events if event_type is None else events.filter(F.col("type") == event_type)
+    order = [F.col("created_at").asc_nulls_last(), F.col("event_id").asc()]
+    page = ev.select("event_id", "created_at", "type", "actor", "repository").orderBy(*order).offset(offset).limit(n)
+    # The page holds at most n rows, so numbering it in one partition is cheap.
+    rank = F.row_number().over(Window.orderBy(*order)) + F.lit(offset)
+    return page.select(rank.cast("long").alias("rank"), "event_id", "created_at", "type", "actor", "repository")

@@ -57,3 +57,64 @@ def linear_trend(dataset: DataFrame) -> DataFrame:
         F.when(ok, F.col("r2")).alias("r2"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
+
+
+def _distinct_ranks(pairs: DataFrame) -> DataFrame:
+    """Distinct x per trend with the 1-based rank range ``[first_rank, last_rank]`` its copies occupy."""
+    from forgetrail.functions.running import running_sums
+
+    distinct = pairs.groupBy("x_name", "x").agg(F.count(F.lit(1)).alias("c"))
+    ranked = running_sums(distinct, "x", ["c"], F.floor(F.col("x") * F.lit(1e6)), ["x_name"])
+    return ranked.select("x_name", "x", (F.col("c_cum") - F.col("c") + 1).alias("first_rank"), F.col("c_cum").alias("last_rank"))
+
+
+def _value_at_rank(ranks: DataFrame, wanted: DataFrame, bucket: int) -> DataFrame:
+    """For ``wanted(x_name, start, rank)``, the x whose rank range holds ``rank``: a bucketed equi-join."""
+    spans = ranks.select(
+        "x_name", "x", "first_rank", "last_rank",
+        F.explode(F.sequence(F.floor(F.col("first_rank") / bucket), F.floor(F.col("last_rank") / bucket))).alias("b"),
+    )
+    w = wanted.withColumn("b", F.floor(F.col("rank") / bucket))
+    j = w.join(spans.withColumnRenamed("x", "end"), ["x_name", "b"])
+    return j.filter((F.col("first_rank") <= F.col("rank")) & (F.col("rank") <= F.col("last_rank"))).select("x_name", "start", "end")
+
+
+def smooth_trend(dataset: DataFrame, points: int = 50, span: float = 0.75, rank_bucket: int = 1024) -> DataFrame:
+    """Locally weighted line (tricube weights, nearest-neighbour bandwidth) of stars on each x, on an even grid.
+
+    At grid value ``g`` the bandwidth ``h`` is the distance to the
+    ``ceil(span * n)``-th nearest x. The k nearest points of any g are k
+    consecutive values in sorted order, so ``h(g)`` is the smallest
+    ``max(g - x_(i), x_(i+k-1) - g)`` over the windows of k consecutive ranks;
+    the windows come from an equi-join on rank buckets, and every grid point
+    is evaluated by exploding the (fixed-size) grid over the rows and
+    aggregating, so no task ever holds all pairs.
+    """
+    pairs = trend_pairs(dataset)
+    stats = pairs.groupBy("x_name").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    stats = stats.withColumn("k", F.least(F.col("n"), F.greatest(F.lit(1), F.ceil(F.lit(float(span)) * F.col("n")))).cast("long"))
+    step = F.when(F.lit(points) > 1, (F.col("hi") - F.col("lo")) / F.lit(max(points - 1, 1))).otherwise(F.lit(0.0))
+    grid = stats.select(
+        "x_name", "k", F.posexplode(F.array_repeat(F.lit(0), F.lit(points))).alias("grid_index", "_z"), "lo", step.alias("step")
+    ).select("x_name", "k", F.col("grid_index").cast("int"), (F.col("lo") + F.col("grid_index") * F.col("step")).alias("g"))
+    ranks = _distinct_ranks(pairs)
+    starts = ranks.join(stats.select("x_name", "k", "n"), "x_name").select(
+        "x_name", F.col("x").alias("start"), (F.col("first_rank") + F.col("k") - 1).alias("rank"), "n"
+    ).filter(F.col("rank") <= F.col("n"))
+    windows = _value_at_rank(ranks, starts, rank_bucket)
+    g_only = grid.select("x_name", "grid_index", "g")
+    h = windows.join(g_only, "x_name").groupBy("x_name", "grid_index").agg(
+        F.min(F.greatest(F.col("g") - F.col("start"), F.col("end") - F.col("g"))).alias("h")
+    )
+    gh = g_only.join(h, ["x_name", "grid_index"])
+    d = F.abs(F.col("x") - F.col("g"))
+    w = F.when(d < F.col("h"), F.pow(1 - F.pow(d / F.col("h"), 3), 3)).otherwise(F.lit(0.0))
+    sums = pairs.join(gh, "x_name").withColumn("w", w).groupBy("x_name", "grid_index", "g").agg(
+        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum(F.col("w") * F.col("y")).alias("sy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
+    )
+    spread = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread
+    fitted = F.col("sy") / F.col("sw") + slope * (F.col("g") - F.col("sx") / F.col("sw"))
+    ok = (F.col("sw") > 0) & (spread > F.lit(1e-12) * F.col("sw") * F.col("sw"))
+    return sums.select(F.col("x_name").alias("x"), "grid_index", "g", F.when(ok, fitted).alias("fitted"))

@@ -147,3 +147,7 @@ def event_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
     raw = table(spark, root, "archive_events")
     return validate_events(raw, canonical.canonical_events(raw))
+
+
+def ordered_event_page(spark: SparkSession, root: str, offset: int = 0, n: int = 100, event_type: str | None = None) -> DataFrame:
+    return ops.ordered_event_page(events(spark, root), offset, n, event_type)

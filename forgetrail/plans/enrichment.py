@@ -101,3 +101,7 @@ def project_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def star_linear_trend(spark: SparkSession, root: str) -> DataFrame:
     return stars.linear_trend(project_dataset(spark, root))
+
+
+def star_smooth_trend(spark: SparkSession, root: str, points: int = 50, span: float = 0.75) -> DataFrame:
+    return stars.smooth_trend(project_dataset(spark, root), points, span)

@@ -13,7 +13,7 @@ l AS (
     SELECT key, arg_max(status, fetched_at) AS status, arg_max(body, fetched_at) AS body FROM api_responses WHERE kind = 'languages' GROUP BY key
 ),
 kv AS (
-    SELECT cur.id, cur.full_name, cur.current_name, unnest(map_entries(CAST(l.body AS JSON)::MAP(VARCHAR, BIGINT))) AS e
+    SELECT cur.id, cur.full_name, cur.current_name, unnest(map_entries(TRY_CAST(TRY_CAST(l.body AS JSON) AS MAP(VARCHAR, BIGINT)))) AS e
     FROM cur JOIN l ON l.key = cur.current_name WHERE l.status = 200
 )
 SELECT id, e.key AS language, e.value AS bytes, CAST(current_name <> full_name AS INTEGER) AS redirected,

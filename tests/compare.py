@@ -57,5 +57,30 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     return f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only reference: {only_b}"
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=2e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(_coarse(x))) for x in row)
+
+
 def same(a: list[tuple], b: list[tuple]) -> bool:
-    return Counter(a) == Counter(b)
+    """Equal as multisets; floats may differ by a relative 1e-6 (summation order)."""
+    if Counter(a) == Counter(b):
+        return True
+    if len(a) != len(b):
+        return False
+    return all(_close(x, y) for x, y in zip(sorted(a, key=_key), sorted(b, key=_key)))
