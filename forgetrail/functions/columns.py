@@ -58,9 +58,15 @@ def unwrap_login(c: Column | str) -> Column:
 
 
 def repo_key(url: Column | str) -> Column:
-    """``owner/name`` from the last two path segments of a URL or key; null if there are fewer."""
-    key = F.regexp_extract(_col(url), r"([^/]+/[^/]+)/*$", 1)
-    return F.when(key != "", key)
+    """``owner/name`` from the last two path segments of a URL or key; null if there are fewer.
+
+    Plain string functions, with a regular expression only for the rare value
+    that ends in a slash: this runs on every candidate of every event.
+    """
+    u = _col(url)
+    trimmed = F.when(u.endswith("/"), F.regexp_replace(u, "/+$", "")).otherwise(u)
+    key = F.substring_index(trimmed, "/", -2)
+    return F.when((F.instr(key, "/") > 1) & ~key.endswith("/"), key)
 
 
 def key_owner(key: Column | str) -> Column:

@@ -9,8 +9,12 @@ from forgetrail.operators.canonical import canonical_events
 from forgetrail.sources.tables import read_table
 
 
+# Tables whose per-row work (parsing, resolving, decoding) is heavy enough to spread.
+HEAVY_TABLES = frozenset({"archive_events", "archive_files", "csv_extracts", "issue_pages"})
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    return read_table(spark, root, name, spread=name in HEAVY_TABLES)
 
 
 def events(spark: SparkSession, root: str, *types: str) -> DataFrame:
@@ -19,7 +23,7 @@ def events(spark: SparkSession, root: str, *types: str) -> DataFrame:
     The type filter sits above the de-duplication on ``(type, event_id)``, so
     Catalyst pushes it through to the Parquet scan.
     """
-    ev = canonical_events(read_table(spark, root, "archive_events"))
+    ev = canonical_events(table(spark, root, "archive_events"))
     if types:
         ev = ev.filter(F.col("type").isin(*types))
     return ev

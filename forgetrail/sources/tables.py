@@ -25,13 +25,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    A table stored as one small file is one task, and every per-row step
+    before the first shuffle would run on one core. Large tables have many
+    more splits than cores and are returned unchanged, so this never adds a
+    shuffle at scale. Filters and column pruning pass through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Scan one stored table under ``root``; filters and projections reach the Parquet reader."""
     use_utc(spark)
     try:
-        return spark.read.parquet(table_path(root, name))
+        df = spark.read.parquet(table_path(root, name))
     except AnalysisException as err:
         raise FileNotFoundError(f"table {name!r} not found under {root}") from err
+    return spread_small_input(df) if spread else df
 
 
 def read_required(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
