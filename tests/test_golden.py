@@ -195,3 +195,12 @@ def test_month_windows(spark):
                                "event_id string, created_at timestamp")
     out = {r["event_id"]: r["window_index"] for r in graphs.event_month_windows(df).collect()}
     assert out == {"a": 0, "b": 1}
+
+
+def test_session_conf_sizes_shuffles():
+    from forgetrail.session import session_conf, shuffle_partitions
+
+    assert shuffle_partitions(0, 8) == 16
+    assert shuffle_partitions(100 * 2**40, 8000) == 819200
+    conf = session_conf(10 * 2**30, 8)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true" and conf["spark.sql.session.timeZone"] == "UTC"
