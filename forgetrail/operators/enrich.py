@@ -109,7 +109,8 @@ def failed_lookups(renamed: DataFrame, responses: DataFrame) -> DataFrame:
 def code_quality_reports(checkouts: DataFrame, responses: DataFrame) -> DataFrame:
     """Per pushed head with a stored complexity report: its files with size, complexity and Halstead measures."""
     reports = latest_ok(responses, "complexity").select("key", F.from_json("body", COMPLEXITY_SCHEMA).alias("b"))
-    c = checkouts.select("owner", "name", "head", F.concat_ws("", "owner", F.lit("/"), "name", F.lit("@"), "head").alias("key"))
+    heads = checkouts.select("owner", "name", "head").distinct()
+    c = heads.select("owner", "name", "head", F.concat_ws("", "owner", F.lit("/"), "name", F.lit("@"), "head").alias("key"))
     j = c.join(reports, "key")
     prefix = F.concat(F.col("owner"), F.lit("/"), F.col("name"), F.lit("/"))
 
