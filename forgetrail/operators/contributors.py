@@ -66,15 +66,21 @@ def contributor_growth(first: DataFrame, registry: DataFrame, cumulative: bool =
 
     Contributions dated before the creation are left out (``event_validation_report``
     counts them). With ``cumulative`` each bucket also counts all earlier ones.
+    The contributions meet the registry in an inner join, which adaptive
+    execution can split when one repository has a huge number of contributors;
+    repositories without contributors are added back from the per-repository
+    counts, which have one row per repository.
     """
     created = registry.filter(F.col("created_at").isNotNull()).select("repository", "created_at")
-    joined = created.join(first, "repository", "left").withColumn("bucket", _growth_bucket(F.col("first_at"), F.col("created_at")))
-    counts = joined.groupBy("repository", "created_at").agg(
-        *[F.count_if(F.col("bucket") == name).alias(name) for name, _, _ in GROWTH_BUCKETS]
+    joined = first.join(created, "repository").withColumn("bucket", _growth_bucket(F.col("first_at"), F.col("created_at")))
+    names = [name for name, _, _ in GROWTH_BUCKETS]
+    per_repo = joined.groupBy("repository").agg(*[F.count_if(F.col("bucket") == name).alias(name) for name in names])
+    counts = created.join(per_repo, "repository", "left").select(
+        "repository", "created_at", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
     )
     if cumulative:
         running, cols = None, []
-        for name, _, _ in GROWTH_BUCKETS:
+        for name in names:
             running = F.col(name) if running is None else running + F.col(name)
             cols.append(running.alias(name))
         counts = counts.select("repository", "created_at", *cols)

@@ -64,7 +64,8 @@ def _distinct_ranks(pairs: DataFrame) -> DataFrame:
     from forgetrail.functions.running import running_sums
 
     distinct = pairs.groupBy("x_name", "x").agg(F.count(F.lit(1)).alias("c"))
-    ranked = running_sums(distinct, "x", ["c"], F.floor(F.col("x") * F.lit(1e6)), ["x_name"])
+    # Buckets of width 1e-4 keep the per-trend offset window bounded by the value range, not by n.
+    ranked = running_sums(distinct, "x", ["c"], F.floor(F.col("x") * F.lit(1e4)), ["x_name"])
     return ranked.select("x_name", "x", (F.col("c_cum") - F.col("c") + 1).alias("first_rank"), F.col("c_cum").alias("last_rank"))
 
 
@@ -98,18 +99,21 @@ def smooth_trend(dataset: DataFrame, points: int = 50, span: float = 0.75, rank_
         "x_name", "k", F.posexplode(F.array_repeat(F.lit(0), F.lit(points))).alias("grid_index", "_z"), "lo", step.alias("step")
     ).select("x_name", "k", F.col("grid_index").cast("int"), (F.col("lo") + F.col("grid_index") * F.col("step")).alias("g"))
     ranks = _distinct_ranks(pairs)
-    starts = ranks.join(stats.select("x_name", "k", "n"), "x_name").select(
+    starts = ranks.join(F.broadcast(stats.select("x_name", "k", "n")), "x_name").select(
         "x_name", F.col("x").alias("start"), (F.col("first_rank") + F.col("k") - 1).alias("rank"), "n"
     ).filter(F.col("rank") <= F.col("n"))
     windows = _value_at_rank(ranks, starts, rank_bucket)
     g_only = grid.select("x_name", "grid_index", "g")
-    h = windows.join(g_only, "x_name").groupBy("x_name", "grid_index").agg(
+    # Per-trend tables below hold one row, or `points` rows, per trend: their size is
+    # bounded by the parameters, so they are broadcast rather than shuffled on a
+    # key with only two values.
+    h = windows.join(F.broadcast(g_only), "x_name").groupBy("x_name", "grid_index").agg(
         F.min(F.greatest(F.col("g") - F.col("start"), F.col("end") - F.col("g"))).alias("h")
     )
     gh = g_only.join(h, ["x_name", "grid_index"])
     d = F.abs(F.col("x") - F.col("g"))
     w = F.when(d < F.col("h"), F.pow(1 - F.pow(d / F.col("h"), 3), 3)).otherwise(F.lit(0.0))
-    sums = pairs.join(gh, "x_name").withColumn("w", w).groupBy("x_name", "grid_index", "g").agg(
+    sums = pairs.join(F.broadcast(gh), "x_name").withColumn("w", w).groupBy("x_name", "grid_index", "g").agg(
         F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum(F.col("w") * F.col("y")).alias("sy"),
         F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
     )
