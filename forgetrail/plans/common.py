@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetrail.operators.canonical import canonical_events
-from forgetrail.sources.tables import read_table
+from forgetrail.operators.canonical import CANONICAL_COLUMNS, CARRIED_COLUMNS, canonical_events
+from forgetrail.sources.tables import read_table, use_utc
+
+# Spark conf naming a canonical table written by ``exports.export_canonical_events``.
+CANONICAL_PATH_CONF = "forgetrail.canonical.path"
 
 
 # Tables whose per-row work (parsing, resolving, decoding) is heavy enough to spread.
@@ -17,13 +20,23 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name, spread=name in HEAVY_TABLES)
 
 
+def materialised_events(spark: SparkSession, path: str) -> DataFrame:
+    """A canonical table written once, partitioned by type and month: already distinct, no resolution needed."""
+    use_utc(spark)
+    return spark.read.parquet(path).select(*CANONICAL_COLUMNS, *CARRIED_COLUMNS)
+
+
 def events(spark: SparkSession, root: str, *types: str) -> DataFrame:
     """Distinct canonical events of the stored archive, optionally of some types only.
 
-    The type filter sits above the de-duplication on ``(type, event_id)``, so
-    Catalyst pushes it through to the Parquet scan.
+    By default the raw ``archive_events`` table is resolved and de-duplicated;
+    the type filter sits above the de-duplication on ``(type, event_id)``, so
+    Catalyst pushes it through to the Parquet scan. When the session conf
+    ``forgetrail.canonical.path`` names a materialised canonical table, that
+    table is read instead and the type filter prunes its ``type=`` partitions.
     """
-    ev = canonical_events(table(spark, root, "archive_events"))
+    path = spark.conf.get(CANONICAL_PATH_CONF, None)
+    ev = materialised_events(spark, path) if path else canonical_events(table(spark, root, "archive_events"))
     if types:
         ev = ev.filter(F.col("type").isin(*types))
     return ev

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from forgetrail.operators import graphs as graph_ops
-from forgetrail.operators.canonical import CANONICAL_COLUMNS
+from forgetrail.operators.canonical import CANONICAL_COLUMNS, CARRIED_COLUMNS
 from forgetrail.operators.extracts import NORMALIZERS
 from forgetrail.plans import activity, enrichment, extracts, graphs, issues
 from forgetrail.plans.common import events, table
@@ -20,8 +20,12 @@ from forgetrail.sources.archive import write_canonical
 
 
 def export_canonical_events(spark: SparkSession, root: str, out: str) -> None:
-    """The canonical table, partitioned by type and month, rows with missing keys flagged in ``missing``."""
-    write_canonical(events(spark, root).select(*CANONICAL_COLUMNS), out)
+    """The canonical table, partitioned by type and month, rows with missing keys flagged in ``missing``.
+
+    The carried columns (url, repository snapshot, page fields) are kept, so
+    every job can run on this table by setting ``forgetrail.canonical.path``.
+    """
+    write_canonical(events(spark, root).select(*CANONICAL_COLUMNS, *CARRIED_COLUMNS), out)
 
 
 def export_issue_lifecycles(spark: SparkSession, root: str, out: str) -> None:
