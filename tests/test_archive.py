@@ -60,3 +60,19 @@ def test_write_canonical_partitions(spark, sf001, tmp_path):
     q = spark.read.parquet(f"{out}/quarantine")
     counts = spark.read.parquet(f"{out}/corrupt_counts")
     assert q.count() == counts.agg(F.sum("corrupt_pieces")).collect()[0][0]
+
+
+def test_read_archive_month_selects_files_and_tags_hours(spark, tmp_path):
+    import gzip
+
+    # Made-up hourly files: two in March 2013, one in April.
+    docs = {"2013-03-01-0.json.gz": '{"type":"A"}', "2013-03-31-23.json.gz": '{"type":"B"}{"type":"C"}', "2013-04-01-5.json.gz": '{"type":"D"}'}
+    for name, text in docs.items():
+        with gzip.open(tmp_path / name, "wt", encoding="utf-8") as f:
+            f.write(text)
+    files = A.read_archive_month(spark, str(tmp_path), 2013, 3)
+    raw, bad = A.decode_archive_files(files)
+    got = sorted((r["file_name"], r["file_pos"], r["type"], r["file_hour"].hour) for r in raw.collect())
+    assert got == [("2013-03-01-0.json.gz", 0, "A", 0), ("2013-03-31-23.json.gz", 0, "B", 23), ("2013-03-31-23.json.gz", 1, "C", 23)]
+    assert bad.count() == 0
+    assert A.read_archive(spark, str(tmp_path / "*.json.gz")).count() == 3

@@ -204,3 +204,16 @@ def test_session_conf_sizes_shuffles():
     assert shuffle_partitions(100 * 2**40, 8000) == 819200
     conf = session_conf(10 * 2**30, 8)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true" and conf["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_in_range_and_repo_creations(spark):
+    from forgetrail.operators import canonical
+
+    df = spark.createDataFrame(
+        [("a", "CreateEvent", ts("2013-01-01T00:00:00"), "repository"), ("b", "CreateEvent", ts("2013-01-02T00:00:00"), "branch"),
+         ("c", "CreateEvent", ts("2013-01-03T00:00:00"), None), ("d", "PushEvent", ts("2013-01-04T00:00:00"), None)],
+        "event_id string, type string, created_at timestamp, object string",
+    )
+    assert [r[0] for r in canonical.in_range(df, "2013-01-02", "2013-01-04").orderBy("event_id").collect()] == ["b", "c"]
+    assert [r[0] for r in canonical.repo_creations(df).collect()] == ["a"]
+    assert sorted(r[0] for r in canonical.repo_creations(df, keep_untyped=True).collect()) == ["a", "c"]
