@@ -38,11 +38,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_time(c: Column | str) -> Column:
-    """Parse archive timestamp text into an instant; anything unrecognised is null."""
+    """Parse archive timestamp text into an instant; anything unrecognised is null.
+
+    The fifth character tells the two layouts apart, so each value is parsed
+    once; a failed parse is far costlier than the test.
+    """
     c = _col(c)
-    return F.coalesce(
-        F.try_to_timestamp(c, F.lit(ISO_OFFSET_FORMAT)),
-        F.try_to_timestamp(c, F.lit(SLASHED_OFFSET_FORMAT)),
+    return F.when(F.substring(c, 5, 1) == "/", F.try_to_timestamp(c, F.lit(SLASHED_OFFSET_FORMAT))).otherwise(
+        F.try_to_timestamp(c, F.lit(ISO_OFFSET_FORMAT))
     )
 
 
@@ -143,11 +146,6 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.unix_micros(_col(ts).cast("timestamp"))
 
 
-def round_half_away(x: Column, places: int = 2) -> Column:
-    """Round half away from zero; exact on integer inputs scaled by ``10**places``."""
-    return F.round(x, places)
-
-
 def elapsed(start: Column | str, end: Column | str, unit: str) -> Column:
     """``end - start`` in minutes, hours or days, rounded half away from zero to 2 places.
 
