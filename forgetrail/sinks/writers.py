@@ -35,6 +35,16 @@ def _text_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _csv_writer(df: DataFrame, sep: str, quote_all: bool, null_value: str, header: bool, line_sep: str, mode: str):
+    # With an empty null marker, empty strings are written quoted so the two stay distinguishable.
+    return (
+        _text_columns(df).write.mode(mode)
+        .option("sep", sep).option("header", header).option("quoteAll", quote_all)
+        .option("nullValue", null_value).option("emptyValue", "" if null_value else '""')
+        .option("lineSep", line_sep).option("encoding", "UTF-8")
+    )
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -46,13 +56,7 @@ def write_csv(
     mode: str = "overwrite",
 ) -> None:
     """Delimited text export, UTF-8, every field quoted by default, with a correct header."""
-    (
-        _text_columns(df).write.mode(mode)
-        .option("sep", sep).option("header", header).option("quoteAll", quote_all)
-        .option("nullValue", null_value).option("emptyValue", "" if null_value else '""')
-        .option("lineSep", line_sep).option("encoding", "UTF-8")
-        .csv(path)
-    )
+    _csv_writer(df, sep, quote_all, null_value, header, line_sep, mode).csv(path)
 
 
 def write_plain_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -60,15 +64,23 @@ def write_plain_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_csv(df, path, sep=",", quote_all=False, null_value="", line_sep="\n", mode=mode)
 
 
-def write_csv_per_key(df: DataFrame, path: str, key: Sequence[str], **options) -> None:
-    """One CSV file set per key value (``key=value`` folders), each written by the tasks holding that key."""
+def write_csv_per_key(
+    df: DataFrame,
+    path: str,
+    key: Sequence[str],
+    sep: str = ";",
+    quote_all: bool = True,
+    null_value: str = "None",
+    line_sep: str = "\r\n",
+    mode: str = "overwrite",
+) -> None:
+    """One CSV file per key value (``key=value`` folders, with header).
+
+    Rows are hash-partitioned by the key first so each key is written by one
+    task as one file; use it for per-key result tables, not raw events.
+    """
     key = list(key)
-    (
-        _text_columns(df).repartition(*key).write.mode(options.get("mode", "overwrite")).partitionBy(*key)
-        .option("sep", options.get("sep", ";")).option("header", True).option("quoteAll", options.get("quote_all", True))
-        .option("nullValue", options.get("null_value", "None")).option("lineSep", options.get("line_sep", "\r\n"))
-        .csv(path)
-    )
+    _csv_writer(df.repartition(*key), sep, quote_all, null_value, True, line_sep, mode).partitionBy(*key).csv(path)
 
 
 def keyed_json(df: DataFrame, key: str, map_key: str, map_value: str) -> DataFrame:
