@@ -50,3 +50,28 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
 def read_required(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """Scan several tables, failing early and naming the first one that does not exist."""
     return {n: read_table(spark, root, n) for n in names}
+
+
+def read_source(spark: SparkSession, source: str, required: bool = True, jdbc: dict | None = None) -> DataFrame | None:
+    """Scan a catalog table, a JDBC table or a Parquet path, checking first that it exists.
+
+    ``source`` is a catalog table name, or with ``jdbc`` (``url`` plus driver
+    properties) a table in that database, or else a path. A missing source
+    raises when ``required``, and gives ``None`` otherwise.
+    """
+    use_utc(spark)
+    if jdbc is not None:
+        props = {k: v for k, v in jdbc.items() if k != "url"}
+        return spark.read.jdbc(jdbc["url"], source, properties=props)
+    if "/" not in source:
+        if spark.catalog.tableExists(source):
+            return spark.table(source)
+        if required:
+            raise LookupError(f"table {source!r} does not exist")
+        return None
+    try:
+        return spark.read.parquet(source)
+    except AnalysisException as err:
+        if required:
+            raise FileNotFoundError(source) from err
+        return None

@@ -45,3 +45,26 @@ def test_ordering_helpers(spark):
     assert [r["login"] for r in ordering.leaderboard(counts, "n", k=2).collect()] == ["cat", "ann"]
     page = ordering.ordered_slice(df, [F.col("v")], 1, 2).collect()
     assert [(r["rank"], r["v"]) for r in page] == [(2, "x"), (3, "y")]
+
+
+def test_read_source(spark, tmp_path):
+    import pytest
+
+    from forgetrail.sources.tables import read_source
+
+    spark.createDataFrame([(1,)], "id long").createOrReplaceTempView("sample_ids")
+    assert read_source(spark, "sample_ids").count() == 1
+    assert read_source(spark, "no_such_table", required=False) is None
+    with pytest.raises(LookupError):
+        read_source(spark, "no_such_table")
+    assert read_source(spark, str(tmp_path / "missing"), required=False) is None
+
+
+def test_month_anchor_must_be_early_in_month():
+    import pytest
+
+    from forgetrail.operators.graphs import check_anchor
+
+    assert check_anchor("2011-02-12T00:00:00Z") == "2011-02-12T00:00:00Z"
+    with pytest.raises(ValueError):
+        check_anchor("2011-01-31T00:00:00Z")
