@@ -151,3 +151,13 @@ def event_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_event_page(spark: SparkSession, root: str, offset: int = 0, n: int = 100, event_type: str | None = None) -> DataFrame:
     return ops.ordered_event_page(events(spark, root), offset, n, event_type)
+
+
+def commit_share_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Commits per user and repository language (of each repository's latest snapshot), with the user's share."""
+    return commit_share(spark, root, by_language=True)
+
+
+def activity_counts_by_actor(spark: SparkSession, root: str) -> DataFrame:
+    """Event counts per type and actor (a null actor is its own group)."""
+    return activity_counts(spark, root, by_actor=True)
