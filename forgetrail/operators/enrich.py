@@ -70,20 +70,31 @@ def sample_projects(sample: DataFrame, projects: DataFrame) -> DataFrame:
     return ids.join(projects.select("id", "url"), "id").select("id", "url", sampled.alias("sampled_ids"))
 
 
-def resolve_renames(sampled: DataFrame, responses: DataFrame) -> DataFrame:
-    """Current ``owner/name`` of each sampled project from the latest stored redirect."""
-    base = sampled.select("id", C.repo_key("url").alias("full_name"))
+def current_names(keys: DataFrame, responses: DataFrame) -> DataFrame:
+    """For ``full_name`` keys, the current name from the latest stored redirect (200), else the key itself."""
     redirects = latest_responses(responses, "redirect").select(
         F.col("key").alias("full_name"), F.col("status").alias("redirect_status"), F.col("body").alias("redirect_body")
     )
-    j = base.join(redirects, "full_name", "left")
+    j = keys.join(redirects, "full_name", "left")
     ok = F.col("redirect_status") == 200
     current = F.when(ok, F.coalesce(C.repo_key("redirect_body"), F.col("full_name"))).otherwise(F.col("full_name"))
-    return j.select("id", "full_name", current.alias("current_name"), "redirect_status").withColumn(
+    return j.withColumn("current_name", current).drop("redirect_body").withColumn(
         "is_redirected", F.coalesce(ok & (F.col("current_name") != F.col("full_name")), F.lit(False))
     )
 
 
+def resolve_renames(sampled: DataFrame, responses: DataFrame) -> DataFrame:
+    """Current ``owner/name`` of each sampled project from the latest stored redirect."""
+    base = sampled.select("id", C.repo_key("url").alias("full_name"))
+    return current_names(base, responses).select("id", "full_name", "current_name", "redirect_status", "is_redirected")
+
+
+def repo_rename_map(events: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every repository key seen in the archive with its current name and whether it was renamed."""
+    keys = events.filter(F.col("repository").isNotNull()).select(F.col("repository").alias("full_name")).distinct()
+    return current_names(keys, responses).select(F.col("full_name").alias("repository"), "current_name", "is_redirected")
+
+
 def repo_languages(renamed: DataFrame, responses: DataFrame) -> DataFrame:
     """Bytes per language of each sampled repository whose redirect succeeded."""
     ok = renamed.filter(F.col("redirect_status") == 200)

@@ -105,3 +105,8 @@ def star_linear_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def star_smooth_trend(spark: SparkSession, root: str, points: int = 50, span: float = 0.75) -> DataFrame:
     return stars.smooth_trend(project_dataset(spark, root), points, span)
+
+
+def repo_rename_map(spark: SparkSession, root: str) -> DataFrame:
+    """Current owner/name of every repository key in the archive, so event tables can follow renames."""
+    return ops.repo_rename_map(events(spark, root), _responses(spark, root))
