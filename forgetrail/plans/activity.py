@@ -161,3 +161,8 @@ def commit_share_by_language(spark: SparkSession, root: str) -> DataFrame:
 def activity_counts_by_actor(spark: SparkSession, root: str) -> DataFrame:
     """Event counts per type and actor (a null actor is its own group)."""
     return activity_counts(spark, root, by_actor=True)
+
+
+def developer_attribute_history(spark: SparkSession, root: str, anchor: str = graphs.DEFAULT_ANCHOR) -> DataFrame:
+    """Cumulative per-developer counts at each month end from the anchor."""
+    return dev.attribute_history(events(spark, root), anchor)
