@@ -76,7 +76,7 @@ def export_extract_creation_join(spark: SparkSession, root: str, out: str) -> No
 def export_developer_attributes(spark: SparkSession, root: str, out: str) -> None:
     """The attribute table, hash-partitioned and sorted by login so lookups by login read one file."""
     df = activity.developer_attributes(spark, root)
-    df.repartition("login").sortWithinPartitions("login").write.mode("overwrite").parquet(out)
+    df.repartition("login").sortWithinPartitions("login").write.mode("errorifexists").parquet(out)
 
 
 def export_developer_skills(spark: SparkSession, root: str, out: str) -> None:
@@ -87,12 +87,12 @@ def export_developer_skills(spark: SparkSession, root: str, out: str) -> None:
 def export_working_hours(spark: SparkSession, root: str, out: str) -> None:
     """One JSON object per user with peak hour and time zone, and the same rows as CSV."""
     df = enrichment.working_hours(spark, root)
-    df.write.mode("overwrite").json(f"{out}/json")
+    df.write.mode("errorifexists").json(f"{out}/json")
     writers.write_csv(df, f"{out}/csv")
 
 
 def export_commit_hours(spark: SparkSession, root: str, out: str) -> None:
-    enrichment.commit_hours(spark, root).write.mode("overwrite").json(out)
+    enrichment.commit_hours(spark, root).write.mode("errorifexists").json(out)
 
 
 def export_repo_languages(spark: SparkSession, root: str, out: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write Parquet, optionally partitioned (for later partition pruning)."""
     w = df.write.mode(mode)
     if partition_by:
@@ -53,13 +53,13 @@ def write_csv(
     null_value: str = "None",
     header: bool = True,
     line_sep: str = "\r\n",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Delimited text export, UTF-8, every field quoted by default, with a correct header."""
     _csv_writer(df, sep, quote_all, null_value, header, line_sep, mode).csv(path)
 
 
-def write_plain_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_plain_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Comma-separated export with minimal quoting and empty nulls."""
     write_csv(df, path, sep=",", quote_all=False, null_value="", line_sep="\n", mode=mode)
 
@@ -72,7 +72,7 @@ def write_csv_per_key(
     quote_all: bool = True,
     null_value: str = "None",
     line_sep: str = "\r\n",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """One CSV file per key value (``key=value`` folders, with header).
 
@@ -90,7 +90,7 @@ def keyed_json(df: DataFrame, key: str, map_key: str, map_value: str) -> DataFra
     )
 
 
-def write_keyed_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_keyed_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line (per user)."""
     df.write.mode(mode).json(path)
 
@@ -150,4 +150,4 @@ def gexf_lines(nodes: DataFrame, edges: DataFrame, directed: bool, node_kind: st
 def write_gexf(nodes: DataFrame, edges: DataFrame, path: str, directed: bool, node_kind: str | None = None) -> None:
     """Write a GEXF document as globally ordered text parts; concatenated in name order they form one file."""
     lines = gexf_lines(nodes, edges, directed, node_kind)
-    lines.orderBy("section", "sort_key").select("line").write.mode("overwrite").text(path)
+    lines.orderBy("section", "sort_key").select("line").write.mode("errorifexists").text(path)

@@ -2,9 +2,11 @@
 
 Both jobs are Structured Streaming queries over a file source. Progress lives
 in the query's checkpoint, so a restarted job resumes after the last
-committed batch. Each batch writes into its own ``batch_id=N`` folder with
-overwrite, so a batch that is replayed after a failure replaces its own
-output instead of adding to it.
+committed batch. Archive ingest writes through Spark's Parquet file sink,
+whose metadata log makes each batch visible exactly once: files of a batch
+that failed before its commit are never read, so a replay neither loses nor
+doubles rows and nothing has to be deleted. First contributions are appended
+as per-batch minimums, which a replayed batch cannot change.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forgetrail.operators.canonical import canonical_events, resolve_events, with_partition_columns
+from forgetrail.operators.canonical import resolve_events, with_partition_columns
 from forgetrail.operators.contributors import first_contributions
 from forgetrail.sources.archive import decode_archive_files, file_hour
 
@@ -32,33 +34,47 @@ def archive_file_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return stream.select(name.alias("file_name"), F.col("value").alias("content"))
 
 
-def write_decoded_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Decode one batch of files; events and quarantine go to this batch's own folders."""
-    batch = batch.persist()
-    try:
-        raw, bad = decode_archive_files(batch)
-        events = canonical_events(raw)
-        events = with_partition_columns(events.withColumn("file_hour", file_hour(F.col("file_name"))))
-        events.write.mode("overwrite").partitionBy("type", "month").parquet(f"{out}/events/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-    finally:
-        batch.unpersist()
+RECORD_EVENT = "event"
+RECORD_QUARANTINE = "quarantine"
+
+
+def decoded_records(files: DataFrame) -> DataFrame:
+    """Decoded events and quarantined pieces of arriving files, as one stream of records.
+
+    ``record`` tells them apart; event columns are null on quarantine rows and
+    ``position``/``text`` are null on event rows. Every file is decoded on its
+    own, so no state is kept between batches.
+    """
+    raw, bad = decode_archive_files(files)
+    events = with_partition_columns(resolve_events(raw).withColumn("file_hour", file_hour(F.col("file_name"))))
+    events = events.select(
+        F.lit(RECORD_EVENT).alias("record"), *[c for c in events.columns],
+        F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("text"),
+    )
+    quarantine = bad.select(
+        F.lit(RECORD_QUARANTINE).alias("record"), "file_name", "position", "text",
+    )
+    return events.unionByName(quarantine, allowMissingColumns=True)
 
 
 def start_archive_ingest(files: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest query; with ``available_now`` it processes what has arrived and stops."""
-    writer = files.writeStream.foreachBatch(lambda df, bid: write_decoded_batch(df, bid, out)).option("checkpointLocation", checkpoint)
+    """Start the ingest query into the Parquet file sink at ``out``, partitioned by record kind, type and month."""
+    writer = (
+        decoded_records(files).writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        .partitionBy("record", "type", "month").outputMode("append")
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def ingested_events(spark: SparkSession, out: str) -> DataFrame:
-    """The canonical events written so far by the ingest query."""
-    return spark.read.parquet(f"{out}/events").drop("batch_id")
+    """The canonical events committed so far by the ingest query (one row per event id)."""
+    rows = spark.read.parquet(out).filter(F.col("record") == RECORD_EVENT)
+    return rows.drop("record", "position", "text")
 
 
 def ingested_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    return spark.read.parquet(out).filter(F.col("record") == RECORD_QUARANTINE).select("file_name", "position", "text")
 
 
 def archive_event_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,12 +86,12 @@ def archive_event_stream(spark: SparkSession, landing: str, schema, max_files_pe
 
 
 def write_contribution_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Per-batch first contributions, written as this batch's delta of the state table.
+    """Per-batch first contributions, appended as this batch's delta of the state table.
 
     ``min`` is commutative and idempotent, so repeated rows, late rows and a
-    replayed batch cannot change the merged state.
+    batch appended twice after a failure cannot change the merged state.
     """
-    first_contributions(resolve_events(batch)).write.mode("overwrite").parquet(f"{state}/deltas/batch_id={batch_id}")
+    first_contributions(resolve_events(batch)).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{state}/deltas")
 
 
 def start_incremental_first_contributions(events: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -93,4 +109,4 @@ def first_contributions_state(spark: SparkSession, state: str) -> DataFrame:
 
 def compact_state(spark: SparkSession, state: str, out: str) -> None:
     """Write the merged state as one table, for readers that should not merge deltas themselves."""
-    first_contributions_state(spark, state).write.mode("overwrite").parquet(out)
+    first_contributions_state(spark, state).write.mode("errorifexists").parquet(out)
