@@ -35,3 +35,13 @@ def test_label_store_merge_is_idempotent(spark, data_root, tmp_path):
     assert merged.groupBy("issue").count().filter("count > 1").join(
         spark.read.parquet(f"{root}/issue_labels.parquet").select("issue").distinct(), "issue", "left_anti"
     ).count() == 0
+
+
+def test_command_line_lists_and_exports(spark, data_root, tmp_path, capsys):
+    from forgetrail.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "issue_lifecycle" in capsys.readouterr().out.split()
+    out = str(tmp_path / "cli")
+    assert main(["export", str(data_root / "sf0.001"), out, "push_log", "developer_skills"]) == 0
+    assert glob.glob(f"{out}/push_log/part-*") and glob.glob(f"{out}/developer_skills/part-*")
