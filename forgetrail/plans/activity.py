@@ -11,7 +11,7 @@ from forgetrail.operators import graphs
 from forgetrail.operators import issues as issue_ops
 from forgetrail.operators import labels as label_ops
 from forgetrail.operators.canonical import CANONICAL_COLUMNS
-from forgetrail.plans.common import events, table
+from forgetrail.plans.common import events, reuse, table
 
 
 def canonical_events(spark: SparkSession, root: str) -> DataFrame:
@@ -129,9 +129,20 @@ def closed_feature_counts(spark: SparkSession, root: str) -> DataFrame:
     return label_ops.closed_feature_counts(events(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
 
 
+# Columns of the canonical events that the attribute table reads.
+ATTRIBUTE_INPUT_COLUMNS = [
+    "event_id", "type", "created_at", "actor", "member", "target", "target_followers", "target_repos",
+    "repository", "push_size", "issue", "web_closed_author",
+]
+
+
 def developer_attributes(spark: SparkSession, root: str, as_of: str = dev.DEFAULT_AS_OF) -> DataFrame:
-    """The per-developer attribute table: every dimension joined on login."""
-    ev = events(spark, root)
+    """The per-developer attribute table: every dimension joined on login.
+
+    The narrow event columns it needs are materialised once (see ``reuse``)
+    when the session has a checkpoint folder, since about eight aggregates read them.
+    """
+    ev = reuse(events(spark, root).select(*ATTRIBUTE_INPUT_COLUMNS))
     labels = table(spark, root, "issue_labels")
     return dev.developer_attributes(
         ev,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,22 @@ def events(spark: SparkSession, root: str, *types: str) -> DataFrame:
     if types:
         ev = ev.filter(F.col("type").isin(*types))
     return ev
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame that several later aggregates read, when the session names a checkpoint folder.
+
+    The rows are written once as a Parquet table in a new folder under
+    ``spark.checkpoint.dir`` (a shared folder on a cluster) and read back: the
+    aggregates then scan that columnar table, with pruning, instead of each
+    re-scanning and re-resolving the archive, and its lineage is cut, so a lost
+    executor recomputes nothing upstream. Without a checkpoint folder the
+    DataFrame is returned as it is.
+    """
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if base is None:
+        return df
+    path = f"{base.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
