@@ -95,6 +95,7 @@ def write_contribution_batch(batch: DataFrame, batch_id: int, state: str) -> Non
 
 
 def start_incremental_first_contributions(events: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query that appends each batch's first contributions to ``state/deltas``."""
     writer = events.writeStream.foreachBatch(lambda df, bid: write_contribution_batch(df, bid, state)).option(
         "checkpointLocation", checkpoint
     )
@@ -102,11 +103,18 @@ def start_incremental_first_contributions(events: DataFrame, state: str, checkpo
     return writer.start()
 
 
-def first_contributions_state(spark: SparkSession, state: str) -> DataFrame:
-    """The current state: the minimum over all committed batch deltas (and a compacted base, if any)."""
-    return spark.read.parquet(f"{state}/deltas").groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
+def first_contributions_state(spark: SparkSession, state: str, base: str | None = None) -> DataFrame:
+    """The current state: the minimum over all appended batch deltas, and over a compacted ``base`` if given.
+
+    Merging is a grouped ``min`` with a map-side phase, so deltas may overlap a
+    compacted base freely.
+    """
+    rows = spark.read.parquet(f"{state}/deltas").select("repository", "actor", "first_at")
+    if base is not None:
+        rows = rows.unionByName(spark.read.parquet(base).select("repository", "actor", "first_at"))
+    return rows.groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
 
 
-def compact_state(spark: SparkSession, state: str, out: str) -> None:
-    """Write the merged state as one table, for readers that should not merge deltas themselves."""
-    first_contributions_state(spark, state).write.mode("errorifexists").parquet(out)
+def compact_state(spark: SparkSession, state: str, out: str, base: str | None = None) -> None:
+    """Write the merged state as a new table ``out``, to use as the next ``base``."""
+    first_contributions_state(spark, state, base).write.mode("errorifexists").parquet(out)
