@@ -130,10 +130,15 @@ def latest_snapshots(events: DataFrame) -> DataFrame:
 
 
 def repo_profile(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """Latest snapshot per repository plus counts of commits, contributors, stargazers, labels, issues and pulls."""
+    """Latest snapshot per repository plus counts of commits, contributors, stargazers, labels, issues and pulls.
+
+    The snapshot and all event counts come from one aggregate per repository.
+    """
     ev = events.filter(F.col("repository").isNotNull())
     t = F.col("type")
+    latest = F.when(F.col("snapshot").isNotNull(), F.struct(F.col("created_at"), F.col("event_id")))
     counts = ev.groupBy("repository").agg(
+        F.max_by("snapshot", latest).alias("snapshot"),
         F.sum(F.when(t == "PushEvent", F.coalesce("push_size", F.lit(0))).otherwise(0)).cast("long").alias("commits"),
         F.count_distinct(F.when(t.isin(*CONTRIBUTION_TYPES), F.col("actor"))).alias("contributors"),
         F.count_distinct(F.when(t == "WatchEvent", F.col("actor"))).alias("stargazers"),
@@ -145,8 +150,7 @@ def repo_profile(events: DataFrame, labels: DataFrame) -> DataFrame:
     ).filter(F.col("label").isNotNull() & F.col("repository_owner").isNotNull() & F.col("repository_name").isNotNull()).groupBy(
         "repository"
     ).agg(F.count_distinct("label").alias("labels"))
-    snaps = latest_snapshots(ev)
-    return counts.join(snaps, "repository", "left").join(label_counts, "repository", "left").select(
+    return counts.join(label_counts, "repository", "left").select(
         "repository",
         F.col("snapshot.id").alias("repo_id"),
         F.col("snapshot.language").alias("language"),
