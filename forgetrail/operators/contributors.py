@@ -122,13 +122,6 @@ def activity_counts(events: DataFrame, by_actor: bool = False) -> DataFrame:
     return out
 
 
-def latest_snapshots(events: DataFrame) -> DataFrame:
-    """Per repository, the stored repository struct of its latest event that carries one."""
-    order = F.struct(F.col("created_at"), F.col("event_id"))
-    with_snap = events.filter(F.col("repository").isNotNull() & F.col("snapshot").isNotNull())
-    return with_snap.groupBy("repository").agg(F.max_by("snapshot", order).alias("snapshot"))
-
-
 def repo_profile(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Latest snapshot per repository plus counts of commits, contributors, stargazers, labels, issues and pulls.
 

@@ -26,9 +26,6 @@ Z_95 = 1.959964
 # Durations are grouped into one-minute buckets for the parallel running sums.
 MINUTES_PER_DAY = 1_440
 
-CURVE_COLUMNS = ["t", "at_risk", "events", "survival", "std_err", "lower", "upper"]
-
-
 def censor(lifecycles: DataFrame, cutoff: str = DEFAULT_CUTOFF, keep: Sequence[str] = ()) -> DataFrame:
     """Known-time flags, censoring of open issues at ``cutoff``, and unrounded days open.
 

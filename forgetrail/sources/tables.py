@@ -47,11 +47,6 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
     return spread_small_input(df) if spread else df
 
 
-def read_required(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    """Scan several tables, failing early and naming the first one that does not exist."""
-    return {n: read_table(spark, root, n) for n in names}
-
-
 def read_source(spark: SparkSession, source: str, required: bool = True, jdbc: dict | None = None) -> DataFrame | None:
     """Scan a catalog table, a JDBC table or a Parquet path, checking first that it exists.
 
