@@ -142,9 +142,8 @@ def exact_quantiles(values: DataFrame, key: str, value: str, probs: Sequence[flo
     """
     v = values.filter(F.col(value).isNotNull())
     distinct = v.groupBy(key, value).agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = running_sums(distinct, value, ["cnt"], bucket, [key])
-    sizes = distinct.groupBy(key).agg(F.sum("cnt").alias("n"))
-    r = ranked.join(sizes, key)
+    # Each key's size comes from the same per-bucket summary as the ranks.
+    r = running_sums(distinct, value, ["cnt"], bucket, [key], totals=True).withColumnRenamed("cnt_total", "n")
     aggs = []
     for i, p in enumerate(probs):
         h = F.lit(1.0) + F.lit(float(p)) * (F.col("n") - 1)
