@@ -32,6 +32,7 @@ def contributor_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contributor_growth_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """Contributors per repository who arrived within each age bound since creation; values never fall from one bound to the next."""
     return ops.contributor_growth(first_contributions(spark, root), repo_registry(spark, root), cumulative=True)
 
 
@@ -68,6 +69,7 @@ def wiki_edit_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracked_events_import(spark: SparkSession, root: str) -> DataFrame:
+    """Issue, push and watch events of tracked repositories, labelled with their collection (issues, pushes, stargazing)."""
     ev = events(spark, root, *ops.COLLECTIONS)
     return ops.tracked_collections(issue_ops.tracked_only(ev, table(spark, root, "tracked_repos")))
 
@@ -122,10 +124,12 @@ def usual_commit_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closed_bug_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard of closers by closed issues labelled bug or defect."""
     return label_ops.closed_bug_counts(events(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
 
 
 def closed_feature_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard of closers by closed issues labelled as feature work."""
     return label_ops.closed_feature_counts(events(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
 
 
@@ -154,6 +158,7 @@ def developer_attributes(spark: SparkSession, root: str, as_of: str = dev.DEFAUL
 
 
 def event_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Data problems per event type: missing, empty and conflicting keys, unparseable times, contributions before creation, repeated rows."""
     from forgetrail.operators.validation import validate_events
 
     raw = table(spark, root, "archive_events")

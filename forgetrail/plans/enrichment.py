@@ -22,6 +22,7 @@ def _parsed_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issue_open_details(spark: SparkSession, root: str) -> DataFrame:
+    """Open time and opener scraped from the latest successful stored page of each issue."""
     return page_ops.issue_open_details(_parsed_pages(spark, root))
 
 
@@ -30,6 +31,7 @@ def issue_close_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issue_enrichment_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stored issue events with their web fields filled from page details."""
     return page_ops.merge_page_details(events(spark, root, "IssuesEvent"), _parsed_pages(spark, root))
 
 
@@ -100,10 +102,12 @@ def project_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_linear_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares lines of stars against company share and against log average followers."""
     return stars.linear_trend(project_dataset(spark, root))
 
 
 def star_smooth_trend(spark: SparkSession, root: str, points: int = 50, span: float = 0.75) -> DataFrame:
+    """Locally weighted trend of stars against company share and log followers on an even grid."""
     return stars.smooth_trend(project_dataset(spark, root), points, span)
 
 
