@@ -44,6 +44,18 @@ def events(spark: SparkSession, root: str, *types: str) -> DataFrame:
     return ev
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder: the ``spark.checkpoint.dir`` setting, or the one set on the context."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only have the setting.
+        return None
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame that several later aggregates read, when the session names a checkpoint folder.
 
@@ -55,7 +67,7 @@ def reuse(df: DataFrame) -> DataFrame:
     DataFrame is returned as it is.
     """
     spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir()
+    base = checkpoint_dir(spark)
     if base is None:
         return df
     path = f"{base.rstrip('/')}/reuse-{uuid.uuid4().hex}"

@@ -33,8 +33,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     more splits than cores and are returned unchanged, so this never adds a
     shuffle at scale. Filters and column pruning pass through the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
