@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetrail.functions import columns as C
+from forgetrail.functions.ordering import leaderboard
 from forgetrail.operators.issues import first_issue_events
 
 # Label names that mark an issue as a bug, and as feature work (exact, case-sensitive).
@@ -41,7 +42,7 @@ def issues_labelled(labels: DataFrame, wanted: Sequence[str]) -> DataFrame:
 def closed_label_counts(events: DataFrame, labels: DataFrame, wanted: Sequence[str], count_name: str) -> DataFrame:
     """Leaderboard of closers by closed issues carrying a wanted label; each issue counts once."""
     per_issue = issue_closers(events).join(issues_labelled(labels, wanted), "issue")
-    return per_issue.groupBy("login").agg(F.count(F.lit(1)).alias(count_name)).orderBy(F.desc(count_name), F.asc("login"))
+    return leaderboard(per_issue.groupBy("login").agg(F.count(F.lit(1)).alias(count_name)), count_name)
 
 
 def closed_bug_counts(events: DataFrame, labels: DataFrame, wanted: Sequence[str] = BUG_LABELS) -> DataFrame:
