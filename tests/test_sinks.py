@@ -43,3 +43,16 @@ def test_gexf_document(spark, tmp_path):
     assert root.find("g:graph", ns).get("defaultedgetype") == "undirected"
     assert {n.get("id") for n in root.iter("{http://www.gexf.net/1.2draft}node")} == {"u:a&b", "u:c", "r:o/<n>"}
     assert len(list(root.iter("{http://www.gexf.net/1.2draft}edge"))) == 2
+
+
+def test_csv_per_key_writes_one_file_per_key(spark, tmp_path):
+    df = spark.range(0, 300).select((F.col("id") % 3).cast("string").alias("repository"), F.col("id").alias("issue")).repartition(7)
+    out = str(tmp_path / "per_key")
+    writers.write_csv_per_key(df, out, ["repository"])
+    dirs = sorted(glob.glob(f"{out}/repository=*"))
+    assert [d.rsplit("=", 1)[1] for d in dirs] == ["0", "1", "2"]
+    for d in dirs:
+        parts = glob.glob(f"{d}/part-*")
+        assert len(parts) == 1
+        lines = open(parts[0], encoding="utf-8").read().splitlines()
+        assert lines[0] == '"issue"' and len(lines) == 101
