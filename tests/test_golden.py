@@ -217,3 +217,15 @@ def test_in_range_and_repo_creations(spark):
     assert [r[0] for r in canonical.in_range(df, "2013-01-02", "2013-01-04").orderBy("event_id").collect()] == ["b", "c"]
     assert [r[0] for r in canonical.repo_creations(df).collect()] == ["a"]
     assert sorted(r[0] for r in canonical.repo_creations(df, keep_untyped=True).collect()) == ["a", "c"]
+
+
+def test_contribution_graph_keeps_kinds_apart(spark):
+    from forgetrail.operators import graphs
+
+    # Made-up contributions: a login spelled like a repository key.
+    first = spark.createDataFrame([("o/n", "o/n", ts("2013-01-01T00:00:00")), ("o/n", "ann", ts("2013-01-02T00:00:00"))],
+                                  "repository string, actor string, first_at timestamp")
+    edges = graphs.contribution_graph(first)
+    nodes = {r["id"]: r["kind"] for r in graphs.graph_nodes(edges, graphs.CONTRIBUTION_NODE_KINDS).collect()}
+    assert nodes == {"u:o/n": "user", "u:ann": "user", "r:o/n": "repository"}
+    assert sorted((r["src"], r["dst"]) for r in edges.collect()) == [("u:ann", "r:o/n"), ("u:o/n", "r:o/n")]
