@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetrail.llm import decontaminate, quality_rules, source_mix, url_filter
+from forgetrail.llm import decontaminate, html_text, language_id, quality_ranker, quality_rules, source_mix, url_filter
 from forgetrail.llm.text import words
 
 
@@ -13,6 +13,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _part(key: str, parts: int) -> Column:
+    """Which of ``parts`` parts a row falls into, by a checksum of its key: some are held out of learning."""
+    return F.crc32(F.col(key).cast("string")) % parts
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts, base rules and the line-first verdict of every document."""
     judged = quality_rules.judge_lines(_table(spark, root, "documents"))
@@ -50,3 +55,27 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark question, with the share of the question found."""
     return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, root, "documents")
+    held_out = _part("doc_id", 4) == 2
+    profiles = language_id.learn_profiles(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is a good one, learned from two thirds of the labels."""
+    docs = _table(spark, root, "documents")
+    held_out = _part("doc_id", 3) == 1
+    ranker = quality_ranker.learn_ranker(docs, _table(spark, root, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), ranker.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored page."""
+    pages = _table(spark, root, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
