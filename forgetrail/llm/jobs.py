@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetrail.llm import decontaminate, html_text, language_id, quality_ranker, quality_rules, source_mix, url_filter
+from forgetrail.llm import decontaminate, html_text, language_id, near_duplicates, quality_ranker, quality_rules, source_mix, url_filter
 from forgetrail.llm.text import words
 
 
@@ -79,3 +79,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every stored page."""
     pages = _table(spark, root, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles; one of each is kept."""
+    found = near_duplicates.near_duplicates(_table(spark, root, "documents"), similarity=0.85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
