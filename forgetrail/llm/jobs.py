@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetrail.llm import decontaminate, html_text, language_id, near_duplicates, quality_ranker, quality_rules, source_mix, url_filter
+from forgetrail.llm import decontaminate, html_text, language_id, near_duplicates, quality_ranker, quality_rules, repeated_passages, source_mix, url_filter
 from forgetrail.llm.text import words
 
 
@@ -85,3 +85,10 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles; one of each is kept."""
     found = near_duplicates.near_duplicates(_table(spark, root, "documents"), similarity=0.85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur twice, all copies removed."""
+    found = repeated_passages.repeated_spans(_table(spark, root, "documents"), keep_first=False)
+    report = repeated_passages.removal_report(F.col("text"), F.col("spans"))
+    return found.select("doc_id", report.alias("r")).select("doc_id", "r.*")
