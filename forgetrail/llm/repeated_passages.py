@@ -56,19 +56,22 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def string_hashes(data: bytes, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each position that has as many."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
+def range_hashes(data: bytes, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end; equal strings of equal length have equal hashes."""
     room = 1 << max(16, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[np.frombuffer(data, np.uint8)] * _powers(BASE, room)[:len(data)], out=sums[1:])
-    h = (sums[length:] - sums[:n]) * _powers(INVERSE, room)[:n]
+    h = (sums[ends] - sums[starts]) * _powers(INVERSE, room)[starts]
     h = (h ^ (h >> np.uint64(32))) * MIX
     return h ^ (h >> np.uint64(29))
 
 
+def string_hashes(data: bytes, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position that has as many."""
+    n = max(0, len(data) - length + 1)
+    return range_hashes(data, slice(n), slice(length, length + n))
+
+
 def sliding_minimum(x: np.ndarray, size: int) -> np.ndarray:
     """The least of each ``size`` neighbours, from running minima of blocks in both directions."""
     padded = np.full(-(-len(x) // size) * size, np.iinfo(x.dtype).max, x.dtype)
@@ -88,17 +91,10 @@ def runs(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     if len(strings) < width:
         return (np.empty(0, np.int64),) * 4
     chosen = sliding_minimum(strings, width)
-    start = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-    # Only text that repeats itself gives a run wider than its string can reach; it is cut, so that its parts meet.
-    size = np.diff(np.append(start, len(chosen)))
-    parts = -(-size // width)
-    first = np.repeat(start, parts) + width * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    last = np.minimum(first + width, np.repeat(start + size, parts)) - 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    room = 1 << max(16, len(data).bit_length())
-    np.cumsum(BYTE_VALUES[np.frombuffer(data, np.uint8)] * _powers(BASE, room)[:len(data)], out=sums[1:])
-    whole = (sums[last + length] - sums[first]) * _powers(INVERSE, room)[first]
-    whole = (whole ^ (whole >> np.uint64(32))) * MIX + (last - first).astype(np.uint64)
+    # A run ends where its string leaves the window, even if an equal one follows: text that repeats itself meets itself.
+    first = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (strings[:len(chosen) - 1] == chosen[:-1])]))
+    last = np.append(first[1:], len(chosen)) - 1
+    whole = range_hashes(data, first, last + length) + (last - first).astype(np.uint64)
     return chosen[first].astype(np.int64), whole.astype(np.int64), first, last
 
 
@@ -129,16 +125,10 @@ def repeated_positions(segments: list[bytes], order: np.ndarray, length: int, la
     whole = np.flatnonzero(at + length <= ends[segment])
     place = order[segment[whole]] + (at - (ends - sizes)[segment])[whole]
     by_suffix = np.lexsort((place, rank[whole]))
-    r, p = rank[whole][by_suffix], place[by_suffix]
-    earlier = np.concatenate([[False], (r[1:] == r[:-1]) & (p[1:] != p[:-1])])
-    # Equal places are one position seen in two runs; the match of the first holds for the second.
-    same = np.concatenate([[False], (r[1:] == r[:-1]) & (p[1:] == p[:-1])])
-    lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(r))))
-    found = earlier[lead]
-    if not later_only:
-        next_same = np.concatenate([r[1:] == r[:-1], [False]])
-        differs = np.concatenate([p[1:] != p[:-1], [False]])
-        found = found | (next_same & differs)
+    r = rank[whole][by_suffix]
+    # Equal beginnings lie side by side in order of place: the neighbour before is the previous smaller position.
+    earlier = np.concatenate([[False], r[1:] == r[:-1]])[:len(r)]
+    found = earlier if later_only else earlier | np.append(earlier[1:], False)[:len(r)]
     hits = np.sort(whole[by_suffix[found]])
     return [hits[np.searchsorted(hits, e - s):np.searchsorted(hits, e)] - (e - s) for s, e in zip(sizes, ends)]
 
