@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetrail.llm import decontaminate, html_text, language_id, near_duplicates, quality_ranker, quality_rules, repeated_passages, source_mix, url_filter
+from forgetrail.llm import decontaminate, html_text, language_id, near_duplicates, quality_ranker, quality_rules, repeated_passages, source_mix, text_model, url_filter
 from forgetrail.llm.text import words
 
 
@@ -92,3 +92,10 @@ def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_passages.repeated_spans(_table(spark, root, "documents"), keep_first=False)
     report = repeated_passages.removal_report(F.col("text"), F.col("spans"))
     return found.select("doc_id", report.alias("r")).select("doc_id", "r.*")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is under a model of nine tenths of them."""
+    held_out = _part("doc_id", 10) == 0
+    scored = text_model.score_texts(_table(spark, root, "documents"), learn_from=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
