@@ -7,7 +7,7 @@ previous factor, here cut at ``length`` bytes). Removing what such matches
 cover drops later copies and keeps the first.
 
 The order is only needed where something repeats. Each position is assigned to
-the rarest-looking (smallest by hash) 200-byte string within its next ``length``
+the rarest-looking (smallest by hash) 100-byte string within its next ``length``
 bytes; equal passages choose equal strings. Neighbouring positions that choose
 alike form a *run*. So:
 
@@ -33,8 +33,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgetrail.llm.store import stored
+
 LENGTH = 400
-ANCHOR = 200
+ANCHOR = 100
 MAX_TOGETHER = 2000
 CHUNK_BYTES = 4_000_000
 
@@ -141,42 +143,56 @@ def spans_of(positions: np.ndarray, length: int) -> list[tuple[int, int]]:
     return list(zip(positions[np.append(0, cut + 1)].tolist(), (positions[np.append(cut, len(positions) - 1)] + length).tolist()))
 
 
+def span(start: Column, end: Column) -> Column:
+    """A byte range as one whole number, ordered by start: ``start * 2**32 + end``."""
+    return F.shiftleft(start.cast("long"), 32) + end
+
+
+def _rows(columns: dict[str, list[np.ndarray]]) -> pd.DataFrame:
+    return pd.DataFrame({name: np.concatenate(parts) for name, parts in columns.items()})
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, text, spans)`` per document; ``spans`` is an array of ``(start, end)`` byte ranges, unordered and overlapping.
+    """``(key, text, spans)`` per document; ``spans`` is an array of byte ranges as ``span`` makes them, which may overlap.
 
     The ranges cover every ``length``-byte string that also starts elsewhere in
     the corpus: earlier, by key and position, with ``keep_first``; else anywhere.
-    Keys should be unique whole numbers. Null and short texts have no spans.
+    In a text that repeats itself with a short period, one period stays.
+    Null and short texts have no spans. Keys should be unique whole numbers;
+    rows with a null key are treated as one document.
     """
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    no_key = F.lit(-(1 << 63))
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), no_key).alias("key"), F.col(text).alias("text"))
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k, whole in zip(batch["key"], batch["text"]):
-                anchor, all_of_it, first, last = runs(as_bytes(whole), length)
-                if len(first):
-                    yield pd.DataFrame({"key": k, "anchor": anchor, "whole": all_of_it, "first": first, "last": last})
-
-    found = texts.filter(F.octet_length("text") >= length).mapInPandas(find_runs, "key long, anchor long, whole long, first int, last int")
-    distinct = found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("at"))
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("texts"))
-    again = distinct.filter("n > 1").select("anchor", "whole", F.col("at").alias("kept"))
-    copied = found.join(again, ["anchor", "whole"])
+            found = [runs(as_bytes(whole), length) for whole in batch["text"]]
+            if found:
+                columns = dict(zip(("anchor", "whole", "first", "last"), map(list, zip(*found))))
+                yield _rows({"key": [np.repeat(batch["key"].to_numpy(), [len(r[0]) for r in found])], **columns})
+
+    found = stored(texts.mapInPandas(find_runs, "key long, anchor long, whole long, first int, last int"))
+    several = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    live = stored(found.join(several, "anchor", "left_semi"))
+
+    distinct = live.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("at"))
+    copied = live.join(distinct.filter("n > 1").select("anchor", "whole", "at"), ["anchor", "whole"])
     if keep_first:
-        copied = copied.filter(F.struct("key", "first", "last") != F.col("kept"))
-    copied = copied.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+        copied = copied.filter(F.struct("key", "first", "last") != F.col("at"))
+    copied = copied.select("key", span(F.col("first"), F.col("last") + length).alias("span"))
 
-    edges = distinct.join(shared.filter("texts > 1"), "anchor").select(
-        F.col("at.key").alias("key"), F.struct("anchor", "at.first", "at.last", (F.col("texts") > MAX_TOGETHER).alias("crowded")).alias("run")
-    )
-    edges = texts.join(edges.groupBy("key").agg(F.collect_list("run").alias("runs")), "key")
+    different = distinct.groupBy("anchor").agg(F.count("*").alias("texts")).filter("texts > 1")
+    edges = distinct.join(different, "anchor").select("at.*", "anchor", (F.col("texts") > MAX_TOGETHER).alias("crowded"))
+    names = ["anchor", "first", "last", "crowded"]
+    edges = texts.join(edges.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in names]), "key")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k, whole, of in zip(batch["key"], batch["text"], batch["runs"]):
+            rows = []
+            for k, whole, *of in zip(batch["key"], batch["text"], *(batch[c] for c in names)):
                 data = as_bytes(whole)
-                yield pd.DataFrame([(k, r["anchor"], r["first"], data[r["first"]:r["last"] + length], r["crowded"]) for r in of],
-                                   columns=["key", "anchor", "first", "segment", "crowded"])
+                rows += [(k, anchor, first, data[first:last + length], crowded) for anchor, first, last, crowded in zip(*of)]
+            yield pd.DataFrame(rows, columns=["key", "anchor", "first", "segment", "crowded"])
 
     segments = edges.mapInPandas(cut, "key long, anchor long, first int, segment binary, crowded boolean")
 
@@ -186,20 +202,24 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
             # Places far enough apart that positions of different documents never coincide.
             document = np.unique(group["key"], return_inverse=True)[1].astype(np.int64)
             hits = repeated_positions(group["segment"].tolist(), (document << 40) + group["first"].to_numpy(np.int64), length, keep_first)
-            rows = [(k, f + a, f + b) for k, f, h in zip(group["key"], group["first"], hits) for a, b in spans_of(h, length)]
-            return pd.DataFrame(rows, columns=["key", "start", "end"])
+            rows = [(k, ((f + a) << 32) + f + b) for k, f, h in zip(group["key"].tolist(), group["first"].tolist(), hits) for a, b in spans_of(h, length)]
+            return pd.DataFrame(rows, columns=["key", "span"], dtype="int64")
 
-        waiting = pd.DataFrame()
+        waiting, size = [], 0
         for batch in batches:
-            waiting = pd.concat([waiting, batch])
-            while waiting["segment"].map(len).sum() > CHUNK_BYTES and (open_group := waiting["anchor"] == waiting["anchor"].iloc[-1]).sum() < len(waiting):
-                yield solved(waiting[~open_group])
-                waiting = waiting[open_group]
-        if len(waiting):
-            yield solved(waiting)
+            waiting, size = [*waiting, batch], size + batch["segment"].map(len).sum()
+            if size > CHUNK_BYTES:
+                group = pd.concat(waiting, ignore_index=True)
+                unfinished = group["anchor"] == group["anchor"].iloc[-1]
+                if not unfinished.all():
+                    yield solved(group[~unfinished])
+                    group = group[unfinished]
+                waiting, size = [group], group["segment"].map(len).sum()
+        if waiting:
+            yield solved(pd.concat(waiting, ignore_index=True))
 
     together = segments.filter("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-    spans = together.mapInPandas(order, "key long, start int, end int")
+    ordered = together.mapInPandas(order, "key long, span long")
 
     def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -209,25 +229,24 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
 
     single = segments.filter("crowded").mapInPandas(positions, "string long, key long, start int")
     place = F.struct("key", "start")
-    strings = single.groupBy("string").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept != other")
+    strings = single.groupBy("string").agg(F.min(place).alias("least"), F.max(place).alias("most")).filter("least != most")
     crowded = single.join(strings, "string")
     if keep_first:
-        crowded = crowded.filter(place != F.col("kept"))
-    crowded = crowded.select("key", "start", (F.col("start") + length).alias("end"))
-
-    every = copied.union(spans).union(crowded).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(every, "key", "left").select(F.col("key").alias(key), F.col("text").alias(text), "spans")
-
-
-def merged(spans) -> list[tuple[int, int]]:
-    """Ranges sorted, overlapping and touching ones joined; None has none."""
-    out: list[list[int]] = []
-    for s in sorted((s["start"], s["end"]) for s in (spans if spans is not None else ())):
-        if out and s[0] <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], s[1])
-        else:
-            out.append(list(s))
-    return [tuple(s) for s in out]
+        crowded = crowded.filter(place != F.col("least"))
+    crowded = crowded.select("key", span(F.col("start"), F.col("start") + length).alias("span"))
+
+    every = copied.union(ordered).union(crowded).groupBy("key").agg(F.collect_set("span").alias("spans"))
+    return texts.join(every, "key", "left").select(F.nullif("key", no_key).alias(key), F.col("text").alias(text), "spans")
+
+
+def merged(spans: np.ndarray | None) -> list[tuple[int, int]]:
+    """``(start, end)`` of ranges made by ``span``, sorted, overlapping and touching ones joined; None has none."""
+    if spans is None or not len(spans):
+        return []
+    ordered = np.sort(np.asarray(spans, np.int64))
+    start, end = ordered >> 32, np.maximum.accumulate(ordered & 0xFFFFFFFF)
+    cut = np.flatnonzero(start[1:] > end[:-1])
+    return list(zip(start[np.append(0, cut + 1)].tolist(), end[np.append(cut, len(end) - 1)].tolist()))
 
 
 def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
