@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgetrail.llm.components import connected_components
+from forgetrail.llm.small import broadcast_if_small
 from forgetrail.llm.store import stored
 
 SHINGLE = 5
@@ -123,11 +124,6 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["key", "n_shingles", "same", "bands"])
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.drop(columns="text").assign(shingles=[shingles(t).tobytes() for t in batch["text"]])
-
-
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)`` per document: the smallest key it is linked to, directly or through others.
 
@@ -149,15 +145,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
 
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    members = texts.join(dealt, "key").mapInPandas(_sets, "key long, cluster long, blocks int, block int, shingles binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    paired = members.select("key", "cluster", "block", "shingles", other).select(
-        "key", "cluster", "shingles", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key", "cluster", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
+    paired = texts.join(broadcast_if_small(dealt), "key")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["block", "key"])
-        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        sets = [shingles(text) for text in group["text"]]
         left = int((group["block"] == group["i"]).sum())
         found = links_between(group["key"].tolist(), sets, np.array([signature(s) for s in sets]), left, similarity)
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
