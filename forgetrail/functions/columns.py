@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # (optional fraction), and the oldest generation's "2011/05/01 12:00:06 -0700".
 ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 SLASHED_OFFSET_FORMAT = "yyyy/MM/dd HH:mm:ss Z"
+# ISO 8601 also allows leaving out the seconds, and any number of fraction digits.
+LONG_FRACTION_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+(Z|[+-]\d{2}:\d{2})$"
+ISO_MINUTES_FORMAT = "yyyy-MM-dd'T'HH:mmXXX"
 
 # Host prefixes removed from repository URLs in the flat extracts, tried in
 # this order; only the first one that matches is removed.
@@ -45,7 +48,11 @@ def parse_time(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(F.substring(c, 5, 1) == "/", F.try_to_timestamp(c, F.lit(SLASHED_OFFSET_FORMAT))).otherwise(
-        F.try_to_timestamp(c, F.lit(ISO_OFFSET_FORMAT))
+        F.coalesce(
+            F.try_to_timestamp(c, F.lit(ISO_OFFSET_FORMAT)),
+            F.when(c.rlike(LONG_FRACTION_PATTERN), c.try_cast("timestamp")),
+            F.try_to_timestamp(c, F.lit(ISO_MINUTES_FORMAT)),
+        )
     )
 
 
@@ -61,7 +68,7 @@ def unwrap_login(c: Column | str) -> Column:
 
 
 def repo_key(url: Column | str) -> Column:
-    """``owner/name`` from the last two path segments of a URL or key; null if there are fewer.
+    """``owner/name`` from the last two path segments of a URL or key; null if there are fewer. A host is no segment.
 
     Plain string functions, with a regular expression only for the rare value
     that ends in a slash: this runs on every candidate of every event.
@@ -69,7 +76,8 @@ def repo_key(url: Column | str) -> Column:
     u = _col(url)
     trimmed = F.when(u.endswith("/"), F.regexp_replace(u, "/+$", "")).otherwise(u)
     key = F.substring_index(trimmed, "/", -2)
-    return F.when((F.instr(key, "/") > 1) & ~key.endswith("/"), key)
+    has_both = (F.instr(key, "/") > 1) & ~key.endswith("/") & ~trimmed.endswith(F.concat(F.lit("://"), key))
+    return F.when(has_both, key)
 
 
 def key_owner(key: Column | str) -> Column:
@@ -149,13 +157,14 @@ def epoch_micros(ts: Column | str) -> Column:
 def elapsed(start: Column | str, end: Column | str, unit: str) -> Column:
     """``end - start`` in minutes, hours or days, rounded half away from zero to 2 places.
 
-    The difference is taken on integer microseconds and rounded as a decimal, so
-    a value exactly half-way between two hundredths always rounds outward.
+    Whole units and the rest are rounded apart, on whole microseconds, so a
+    value exactly half-way between two hundredths always rounds outward and no other does.
     """
     per_unit = {"minutes": 60, "hours": 3_600, "days": SECONDS_PER_DAY}[unit] * MICROS_PER_SECOND
     micros = epoch_micros(end) - epoch_micros(start)
-    exact = micros.cast("decimal(38,0)") / F.lit(per_unit).cast("decimal(38,0)")
-    return F.round(exact, 2).cast("double")
+    rest = F.abs(micros) % per_unit
+    hundredths = F.round((F.abs(micros) - rest) / per_unit) * 100 + F.floor((rest * 200 + per_unit) / (2 * per_unit))
+    return F.when(micros < 0, -hundredths).otherwise(hundredths) / 100
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -2,12 +2,15 @@
 
 The archive changed shape several times: the login, repository and follow
 target each live in one of several candidate fields depending on the year and
-event type. ``canonical_events`` resolves them in one projection and removes
-re-imported copies. All later operators read its output.
+event type. ``resolve_events`` resolves them in one projection, and
+``canonical_events`` also removes re-imported copies. All later operators read
+the output of one or the other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,16 +91,15 @@ def resolve_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def canonical_events(raw: DataFrame) -> DataFrame:
-    """Distinct canonical events of a stored archive table.
+def canonical_events(raw: DataFrame, columns: Sequence[str] = (*CANONICAL_COLUMNS, *CARRIED_COLUMNS)) -> DataFrame:
+    """Distinct canonical events of a stored archive table, with ``columns`` and always ``type`` and ``event_id``.
 
-    Repeated stored rows are exact copies, so one survivor per ``event_id`` is
-    kept. ``type`` is part of the de-duplication key (it is constant per event),
-    which lets a later filter on the type reach the Parquet scan. The
-    de-duplication is a hash aggregate with a map-side partial phase, keyed by
-    the near-unique event id, so no hot repository or account can concentrate it.
+    Repeated stored rows are exact copies, so distinct rows are distinct events.
+    Only the columns asked for are compared and shuffled, in a hash aggregate;
+    the event id among them spreads every repository and account. A later
+    filter on the type reaches the Parquet scan.
     """
-    return resolve_events(raw).dropDuplicates(["type", "event_id"]).select(*CANONICAL_COLUMNS, *CARRIED_COLUMNS)
+    return resolve_events(raw).select(*dict.fromkeys(["type", "event_id", *columns])).distinct()
 
 
 def of_type(events: DataFrame, *types: str) -> DataFrame:

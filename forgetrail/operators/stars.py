@@ -45,11 +45,14 @@ def linear_trend(dataset: DataFrame) -> DataFrame:
     fits = trend_pairs(dataset).groupBy(F.col("x_name").alias("x")).agg(
         F.count(F.lit(1)).alias("n"),
         F.var_pop("x").alias("vx"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        (F.corr("x", "y") * F.corr("x", "y")).alias("r2"),
-    )
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0)
+        F.var_pop("y").alias("vy"), F.covar_pop("x", "y").alias("cov"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
+        (F.min("x") < F.max("x")).alias("varies"),
+    ).withColumn("slope", F.try_divide("cov", "vx"))
+    fits = fits.withColumns({
+        "intercept": F.col("my") - F.col("slope") * F.col("mx"),
+        "r2": F.try_divide(F.col("cov") * F.col("cov"), F.col("vx") * F.col("vy")),
+    })
+    ok = F.col("varies")
     return names.join(fits, "x", "left").select(
         "x",
         F.when(ok, F.col("slope")).alias("slope"),
@@ -116,9 +119,10 @@ def smooth_trend(dataset: DataFrame, points: int = 50, span: float = 0.75, rank_
     sums = pairs.join(F.broadcast(gh), "x_name").withColumn("w", w).groupBy("x_name", "grid_index", "g").agg(
         F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum(F.col("w") * F.col("y")).alias("sy"),
         F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
+        F.min(F.when(F.col("w") > 0, F.col("x"))).alias("least"), F.max(F.when(F.col("w") > 0, F.col("x"))).alias("most"),
     )
     spread = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread
-    fitted = F.col("sy") / F.col("sw") + slope * (F.col("g") - F.col("sx") / F.col("sw"))
-    ok = (F.col("sw") > 0) & (spread > F.lit(1e-12) * F.col("sw") * F.col("sw"))
+    slope = F.try_divide(F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"), spread)
+    fitted = F.try_divide("sy", "sw") + slope * (F.col("g") - F.try_divide("sx", "sw"))
+    ok = F.col("least") < F.col("most")
     return sums.select(F.col("x_name").alias("x"), "grid_index", "g", F.when(ok, fitted).alias("fitted"))

@@ -11,20 +11,20 @@ from forgetrail.operators import graphs
 from forgetrail.operators import issues as issue_ops
 from forgetrail.operators import labels as label_ops
 from forgetrail.operators.canonical import CANONICAL_COLUMNS
-from forgetrail.plans.common import events, reuse, table
+from forgetrail.plans.common import events, events_with_copies, reuse, table
 
 
 def canonical_events(spark: SparkSession, root: str) -> DataFrame:
     """Every stored event resolved to the canonical layout, once per event id."""
-    return events(spark, root).select(*CANONICAL_COLUMNS)
+    return events(spark, root, columns=CANONICAL_COLUMNS).select(*CANONICAL_COLUMNS)
 
 
 def repo_registry(spark: SparkSession, root: str) -> DataFrame:
-    return ops.repo_registry(events(spark, root, *ops.REGISTRY_TYPES))
+    return ops.repo_registry(events_with_copies(spark, root, *ops.REGISTRY_TYPES))
 
 
 def first_contributions(spark: SparkSession, root: str) -> DataFrame:
-    return ops.first_contributions(events(spark, root, *ops.CONTRIBUTION_TYPES))
+    return ops.first_contributions(events_with_copies(spark, root, *ops.CONTRIBUTION_TYPES))
 
 
 def contributor_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -37,45 +37,45 @@ def contributor_growth_cumulative(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repo_push_totals(spark: SparkSession, root: str) -> DataFrame:
-    return ops.repo_push_totals(events(spark, root, "PushEvent"))
+    return ops.repo_push_totals(events(spark, root, "PushEvent", columns=["repository", "push_size"]))
 
 
 def contribution_totals(spark: SparkSession, root: str) -> DataFrame:
-    return ops.contribution_totals(events(spark, root, "PushEvent"))
+    return ops.contribution_totals(events(spark, root, "PushEvent", columns=["actor", "repository", "push_size"]))
 
 
 def developers_in_owned_repos(spark: SparkSession, root: str) -> DataFrame:
-    return ops.developers_in_owned_repos(events(spark, root, *ops.OWNED_REPO_TYPES))
+    return ops.developers_in_owned_repos(events_with_copies(spark, root, *ops.OWNED_REPO_TYPES))
 
 
 def activity_counts(spark: SparkSession, root: str, by_actor: bool = False) -> DataFrame:
-    return ops.activity_counts(events(spark, root), by_actor)
+    return ops.activity_counts(events(spark, root, columns=["actor"]), by_actor)
 
 
 def repo_profile(spark: SparkSession, root: str) -> DataFrame:
-    return ops.repo_profile(events(spark, root), table(spark, root, "issue_labels"))
+    return ops.repo_profile(events(spark, root, columns=["created_at", "actor", "repository", "push_size", "issue", "snapshot"]), table(spark, root, "issue_labels"))
 
 
 def ingest_progress(spark: SparkSession, root: str) -> DataFrame:
-    return ops.ingest_progress(events(spark, root))
+    return ops.ingest_progress(events(spark, root, columns=["created_at", "repository"]))
 
 
 def pull_request_log(spark: SparkSession, root: str) -> DataFrame:
-    return ops.pull_request_log(events(spark, root, "PullRequestEvent"))
+    return ops.pull_request_log(events(spark, root, "PullRequestEvent", columns=["created_at", "actor", "repository", "action", "number", "pr_commits"]))
 
 
 def wiki_edit_log(spark: SparkSession, root: str) -> DataFrame:
-    return ops.wiki_edit_log(events(spark, root, "GollumEvent"))
+    return ops.wiki_edit_log(events(spark, root, "GollumEvent", columns=["created_at", "actor", "repository", "snapshot"]))
 
 
 def tracked_events_import(spark: SparkSession, root: str) -> DataFrame:
     """Issue, push and watch events of tracked repositories, labelled with their collection (issues, pushes, stargazing)."""
-    ev = events(spark, root, *ops.COLLECTIONS)
+    ev = events(spark, root, *ops.COLLECTIONS, columns=["created_at", "actor", "repository"])
     return ops.tracked_collections(issue_ops.tracked_only(ev, table(spark, root, "tracked_repos")))
 
 
 def push_log(spark: SparkSession, root: str) -> DataFrame:
-    ev = events(spark, root, "PushEvent")
+    ev = events(spark, root, "PushEvent", columns=["created_at", "actor", "repository", "repository_owner", "repository_url", "repository_name", "url", "push_size", "head"])
     return ops.push_log(issue_ops.tracked_only(ev, table(spark, root, "tracked_repos")))
 
 
@@ -88,49 +88,51 @@ def language_push_checkouts(spark: SparkSession, root: str, language: str = "Jav
 
 
 def collaborators_in_owned_repos(spark: SparkSession, root: str) -> DataFrame:
-    return dev.collaborators_in_owned_repos(events(spark, root, "MemberEvent"))
+    return dev.collaborators_in_owned_repos(events_with_copies(spark, root, "MemberEvent"))
 
 
 def foreign_collaborations(spark: SparkSession, root: str) -> DataFrame:
-    return dev.foreign_collaborations(events(spark, root, "MemberEvent"))
+    return dev.foreign_collaborations(events_with_copies(spark, root, "MemberEvent"))
 
 
 def foreign_contributions(spark: SparkSession, root: str) -> DataFrame:
-    return dev.foreign_contributions(events(spark, root, *ops.OWNED_REPO_TYPES))
+    return dev.foreign_contributions(events_with_copies(spark, root, *ops.OWNED_REPO_TYPES))
 
 
 def time_in_repo(spark: SparkSession, root: str) -> DataFrame:
-    return dev.time_in_repo(events(spark, root, "PushEvent"))
+    return dev.time_in_repo(events_with_copies(spark, root, "PushEvent"))
 
 
 def commit_share(spark: SparkSession, root: str, by_language: bool = False) -> DataFrame:
-    return dev.commit_share(events(spark, root) if by_language else events(spark, root, "PushEvent"), by_language)
+    if by_language:
+        return dev.commit_share(events(spark, root, columns=["created_at", "actor", "repository", "push_size", "snapshot"]), by_language=True)
+    return dev.commit_share(events(spark, root, "PushEvent", columns=["actor", "repository", "push_size"]))
 
 
 def discussion_counts(spark: SparkSession, root: str) -> DataFrame:
-    return dev.discussion_counts(events(spark, root, *dev.COMMENT_TYPES))
+    return dev.discussion_counts(events(spark, root, *dev.COMMENT_TYPES, columns=["actor", "repository"]))
 
 
 def commit_recency(spark: SparkSession, root: str, as_of: str = dev.DEFAULT_AS_OF) -> DataFrame:
-    return dev.commit_recency(events(spark, root, "PushEvent"), as_of)
+    return dev.commit_recency(events_with_copies(spark, root, "PushEvent"), as_of)
 
 
 def commit_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return dev.commit_gaps(events(spark, root, "PushEvent"))
+    return dev.commit_gaps(events(spark, root, "PushEvent", columns=["created_at", "actor"]))
 
 
 def usual_commit_hour(spark: SparkSession, root: str) -> DataFrame:
-    return dev.usual_commit_hour(events(spark, root, "PushEvent"))
+    return dev.usual_commit_hour(events(spark, root, "PushEvent", columns=["created_at", "actor"]))
 
 
 def closed_bug_counts(spark: SparkSession, root: str) -> DataFrame:
     """Leaderboard of closers by closed issues labelled bug or defect."""
-    return label_ops.closed_bug_counts(events(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
+    return label_ops.closed_bug_counts(events_with_copies(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
 
 
 def closed_feature_counts(spark: SparkSession, root: str) -> DataFrame:
     """Leaderboard of closers by closed issues labelled as feature work."""
-    return label_ops.closed_feature_counts(events(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
+    return label_ops.closed_feature_counts(events_with_copies(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
 
 
 # Columns of the canonical events that the attribute table reads.
@@ -146,7 +148,7 @@ def developer_attributes(spark: SparkSession, root: str, as_of: str = dev.DEFAUL
     The narrow event columns it needs are materialised once (see ``reuse``)
     when the session has a checkpoint folder, since about eight aggregates read them.
     """
-    ev = reuse(events(spark, root).select(*ATTRIBUTE_INPUT_COLUMNS))
+    ev = reuse(events(spark, root, columns=ATTRIBUTE_INPUT_COLUMNS))
     labels = table(spark, root, "issue_labels")
     return dev.developer_attributes(
         ev,
@@ -166,7 +168,7 @@ def event_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_event_page(spark: SparkSession, root: str, offset: int = 0, n: int = 100, event_type: str | None = None) -> DataFrame:
-    return ops.ordered_event_page(events(spark, root), offset, n, event_type)
+    return ops.ordered_event_page(events(spark, root, columns=["created_at", "actor", "repository"]), offset, n, event_type)
 
 
 def commit_share_by_language(spark: SparkSession, root: str) -> DataFrame:

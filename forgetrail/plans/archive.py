@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgetrail.operators.canonical import CANONICAL_COLUMNS, canonical_events
+from forgetrail.operators.canonical import CANONICAL_COLUMNS
 from forgetrail.sinks.writers import write_table
 from forgetrail.sources import archive
 from forgetrail.plans.common import table
@@ -16,9 +16,9 @@ def archive_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_archive_load(spark: SparkSession, root: str, out: str) -> None:
-    """The full ingest job: events by type and month, the quarantine, and corrupt counts per file."""
-    raw, quarantine = archive.decode_archive_files(table(spark, root, "archive_files"))
-    canon = canonical_events(raw)
-    archive.write_canonical(canon.withColumn("file_hour", archive.file_hour(canon["file_name"])), f"{out}/events")
+    """The full ingest job: events by type and month, the quarantine, and corrupt counts per file from the written quarantine."""
+    files = table(spark, root, "archive_files")
+    archive.write_canonical(archive.archive_events_from_files(files), f"{out}/events")
+    _, quarantine = archive.decode_archive_files(files)
     write_table(quarantine, f"{out}/quarantine")
-    write_table(archive.corrupt_counts(quarantine), f"{out}/corrupt_counts")
+    write_table(archive.corrupt_counts(spark.read.parquet(f"{out}/quarantine")), f"{out}/corrupt_counts")

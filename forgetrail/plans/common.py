@@ -3,45 +3,34 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetrail.operators.canonical import CANONICAL_COLUMNS, CARRIED_COLUMNS, canonical_events
-from forgetrail.sources.tables import read_table, use_utc
-
-# Spark conf naming a canonical table written by ``exports.export_canonical_events``.
-CANONICAL_PATH_CONF = "forgetrail.canonical.path"
-
-
-# Tables whose per-row work (parsing, resolving, decoding) is heavy enough to spread.
-HEAVY_TABLES = frozenset({"archive_events", "archive_files", "csv_extracts", "issue_pages"})
+from forgetrail.operators.canonical import CANONICAL_COLUMNS, CARRIED_COLUMNS, canonical_events, resolve_events
+from forgetrail.sources.tables import read_table
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name, spread=name in HEAVY_TABLES)
+    return read_table(spark, root, name)
 
 
-def materialised_events(spark: SparkSession, path: str) -> DataFrame:
-    """A canonical table written once, partitioned by type and month: already distinct, no resolution needed."""
-    use_utc(spark)
-    return spark.read.parquet(path).select(*CANONICAL_COLUMNS, *CARRIED_COLUMNS)
+def _of_types(events: DataFrame, types: Sequence[str]) -> DataFrame:
+    return events.filter(F.col("type").isin(*types)) if types else events
 
 
-def events(spark: SparkSession, root: str, *types: str) -> DataFrame:
+def events(spark: SparkSession, root: str, *types: str, columns: Sequence[str] = (*CANONICAL_COLUMNS, *CARRIED_COLUMNS)) -> DataFrame:
     """Distinct canonical events of the stored archive, optionally of some types only.
 
-    By default the raw ``archive_events`` table is resolved and de-duplicated;
-    the type filter sits above the de-duplication on ``(type, event_id)``, so
-    Catalyst pushes it through to the Parquet scan. When the session conf
-    ``forgetrail.canonical.path`` names a materialised canonical table, that
-    table is read instead and the type filter prunes its ``type=`` partitions.
+    Name the ``columns`` a job reads: removing copies then shuffles only those.
     """
-    path = spark.conf.get(CANONICAL_PATH_CONF, None)
-    ev = materialised_events(spark, path) if path else canonical_events(table(spark, root, "archive_events"))
-    if types:
-        ev = ev.filter(F.col("type").isin(*types))
-    return ev
+    return _of_types(canonical_events(table(spark, root, "archive_events"), columns), types)
+
+
+def events_with_copies(spark: SparkSession, root: str, *types: str) -> DataFrame:
+    """Canonical events with repeated rows left in, for jobs that take minima, maxima or distinct values; needs no shuffle."""
+    return _of_types(resolve_events(table(spark, root, "archive_events")), types)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -10,7 +10,8 @@ from forgetrail.operators import issues as issue_ops
 from forgetrail.operators import labels as label_ops
 from forgetrail.operators import pages as page_ops
 from forgetrail.operators import stars
-from forgetrail.plans.common import events, table
+from forgetrail.plans.common import events, events_with_copies, table
+from forgetrail.plans.issues import WEB_COLUMNS
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +33,7 @@ def issue_close_details(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_enrichment_merge(spark: SparkSession, root: str) -> DataFrame:
     """Stored issue events with their web fields filled from page details."""
-    return page_ops.merge_page_details(events(spark, root, "IssuesEvent"), _parsed_pages(spark, root))
+    return page_ops.merge_page_details(events(spark, root, "IssuesEvent", columns=["url", *WEB_COLUMNS]), _parsed_pages(spark, root))
 
 
 def issue_labels_from_api(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +41,7 @@ def issue_labels_from_api(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issue_labels_from_pages(spark: SparkSession, root: str) -> DataFrame:
-    unlabelled = issue_ops.unlabelled_issues(events(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
+    unlabelled = issue_ops.unlabelled_issues(events_with_copies(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
     return label_ops.issue_labels_from_pages(unlabelled, page_ops.page_labels(_parsed_pages(spark, root)))
 
 
@@ -49,7 +50,7 @@ def issue_label_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_store_merge(spark: SparkSession, root: str) -> DataFrame:
-    ev = events(spark, root, "IssuesEvent")
+    ev = events_with_copies(spark, root, "IssuesEvent")
     stored = table(spark, root, "issue_labels")
     api = label_ops.issue_labels_from_api(_responses(spark, root))
     pages = label_ops.issue_labels_from_pages(issue_ops.unlabelled_issues(ev, stored), page_ops.page_labels(_parsed_pages(spark, root)))
@@ -57,15 +58,15 @@ def label_store_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def developer_skills(spark: SparkSession, root: str) -> DataFrame:
-    return ops.developer_skills(events(spark, root, "PushEvent"), _responses(spark, root))
+    return ops.developer_skills(events(spark, root, "PushEvent", columns=["actor", "url"]), _responses(spark, root))
 
 
 def working_hours(spark: SparkSession, root: str) -> DataFrame:
-    return ops.working_hours(events(spark, root, "PushEvent"), _responses(spark, root))
+    return ops.working_hours(events_with_copies(spark, root, "PushEvent"), _responses(spark, root))
 
 
 def commit_hours(spark: SparkSession, root: str) -> DataFrame:
-    return ops.commit_hours(events(spark, root, "PushEvent"), _responses(spark, root))
+    return ops.commit_hours(events_with_copies(spark, root, "PushEvent"), _responses(spark, root))
 
 
 def sample_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +95,7 @@ def code_quality_reports(spark: SparkSession, root: str, language: str = "JavaSc
 
 
 def developer_code_quality(spark: SparkSession, root: str) -> DataFrame:
-    return ops.developer_code_quality(events(spark, root, "PushEvent"), code_quality_reports(spark, root))
+    return ops.developer_code_quality(events_with_copies(spark, root, "PushEvent"), code_quality_reports(spark, root))
 
 
 def project_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -113,4 +114,4 @@ def star_smooth_trend(spark: SparkSession, root: str, points: int = 50, span: fl
 
 def repo_rename_map(spark: SparkSession, root: str) -> DataFrame:
     """Current owner/name of every repository key in the archive, so event tables can follow renames."""
-    return ops.repo_rename_map(events(spark, root), _responses(spark, root))
+    return ops.repo_rename_map(events_with_copies(spark, root), _responses(spark, root))

@@ -7,27 +7,30 @@ from pyspark.sql import functions as F
 
 from forgetrail.operators import issues as ops
 from forgetrail.operators import survival
-from forgetrail.plans.common import events, table
+from forgetrail.plans.common import events, events_with_copies, table
+
+WEB_COLUMNS = ["web_start_date", "web_opened_author", "web_closed_date", "web_closed_author", "web_fetched"]
+LIFECYCLE_COLUMNS = ["created_at", "issue", "action", "repository", *WEB_COLUMNS]
 
 
 def issue_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Lifecycle of every issue of a tracked repository."""
-    return ops.issue_lifecycle(events(spark, root), table(spark, root, "tracked_repos"))
+    return ops.issue_lifecycle(events(spark, root, "IssuesEvent", columns=LIFECYCLE_COLUMNS), table(spark, root, "tracked_repos"))
 
 
 def issue_lifecycle_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Lifecycles backfilled from page data, with opener and closer: the survival-analysis input."""
-    return ops.issue_lifecycle_enriched(events(spark, root), table(spark, root, "tracked_repos"))
+    return ops.issue_lifecycle_enriched(events(spark, root, "IssuesEvent", columns=LIFECYCLE_COLUMNS), table(spark, root, "tracked_repos"))
 
 
 def pending_enrichment(spark: SparkSession, root: str, field: str = "closed") -> DataFrame:
     """Issue events whose page enrichment of ``field`` is still to do."""
-    return ops.pending_enrichment(events(spark, root, "IssuesEvent"), field)
+    return ops.pending_enrichment(events(spark, root, "IssuesEvent", columns=["url", *WEB_COLUMNS]), field)
 
 
 def unlabelled_issues(spark: SparkSession, root: str) -> DataFrame:
     """Issues that no label load has covered yet."""
-    return ops.unlabelled_issues(events(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
+    return ops.unlabelled_issues(events_with_copies(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
 
 
 def issue_censoring(spark: SparkSession, root: str, cutoff: str = survival.DEFAULT_CUTOFF) -> DataFrame:

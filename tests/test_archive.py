@@ -30,6 +30,12 @@ def test_truncated_tail_is_quarantined(spark):
     assert [(r["file_name"], r["position"], r["text"]) for r in q] == [("2013-01-01-5.json.gz", 1, '{"type":"Y","m":"cu')]
 
 
+def test_repeated_keys_are_an_event_and_a_cut_off_document_is_not(spark):
+    # Made-up archive text: the first document names its type twice, the last lacks its end.
+    raw, bad = decode(spark, [("2013-01-01-5.json.gz", '{"type":"X","type":"Y"}{"type":"Z","a":[1,2}')])
+    assert raw.count() == 1 and [r["position"] for r in bad.collect()] == [1]
+
+
 def test_one_per_line_multiline_and_blank_pieces(spark):
     text = '{"type":"A",\n "actor":{"login":"z"}}\n\n  {"type":"B"}\n'
     raw, bad = decode(spark, [("2013-01-01-10.json.gz", text)])

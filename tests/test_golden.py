@@ -246,3 +246,26 @@ def test_validation_report_counts(spark):
     assert out["PushEvent"] == {"type": "PushEvent", "events": 2, "no_time": 0, "no_actor": 1, "no_repository": 0,
                                 "conflicting": 1, "before_creation": 1, "repeated_rows": 1}
     assert out["CreateEvent"]["before_creation"] == 0 and out["CreateEvent"]["repeated_rows"] == 0
+
+
+@pytest.mark.parametrize("text, instant", [
+    ("2012-03-11T00:00:06.1234567-08:00", "2012-03-11T08:00:06.123456"), ("2012-03-11T00:00Z", "2012-03-11T00:00:00"),
+    ("2013-09-01T12:00:00Z", "2013-09-01T12:00:00"), ("2011/05/01 12:00:06 -0700", "2011-05-01T19:00:06"),
+    ("2012-03-11", None), ("0000-00-00 00:00:00", None), (None, None),
+])
+def test_every_iso_form_is_parsed(spark, text, instant):
+    got = spark.createDataFrame([(text,)], "t string").select(C.parse_time("t").alias("t")).first()["t"]
+    assert got == (ts(instant) if instant else None)
+
+
+@pytest.mark.parametrize("url, key", [
+    ("https://codehub.example/foo", None), ("https://codehub.example/o/r", "o/r"), ("https://codehub.example/o/r/", "o/r"), ("o/r", "o/r"), ("r", None),
+])
+def test_a_host_is_no_owner(spark, url, key):
+    assert spark.createDataFrame([(url,)], "u string").select(C.repo_key("u").alias("k")).first()["k"] == key
+
+
+@pytest.mark.parametrize("micros, days", [(431_970_000, 0.0), (432_000_000, 0.01), (-432_000_000, -0.01), (86_400_000_000 * 4000, 4000.0)])
+def test_elapsed_rounds_once(spark, micros, days):
+    df = spark.createDataFrame([(micros,)], "m long").select(F.timestamp_micros(F.lit(0)).alias("a"), F.timestamp_micros("m").alias("b"))
+    assert df.select(C.elapsed("a", "b", "days").alias("d")).first()["d"] == days

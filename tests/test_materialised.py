@@ -1,44 +1,45 @@
-"""Jobs give the same rows on a materialised canonical table as on the raw archive, and prune by type."""
+"""A written canonical table gives the operators the same rows as the raw archive, in few files, and copies change nothing."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from forgetrail.plans import activity, enrichment, graphs, issues
-from forgetrail.plans.common import CANONICAL_PATH_CONF
+from forgetrail.operators import contributors, developers
+from forgetrail.plans import activity, graphs, issues
 from forgetrail.plans.exports import export_canonical_events
 
 from compare import diff, same, spark_rows
 
-JOBS = [
-    issues.issue_lifecycle_enriched, activity.contributor_growth, graphs.follow_profile, activity.repo_profile,
-    activity.commit_gaps, enrichment.issue_enrichment_merge, activity.wiki_edit_log, graphs.event_month_windows,
-]
-
 
-@pytest.fixture(scope="module")
-def canonical_path(spark, sf001, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("canonical") / "events")
+def test_operators_on_a_written_table(spark, sf001, tmp_path):
+    path = str(tmp_path / "events")
     export_canonical_events(spark, sf001, path)
-    return path
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_same_rows_on_materialised_table(spark, sf001, canonical_path, job):
-    raw = spark_rows(job(spark, sf001))
-    spark.conf.set(CANONICAL_PATH_CONF, canonical_path)
-    try:
-        mat = spark_rows(job(spark, sf001))
-    finally:
-        spark.conf.unset(CANONICAL_PATH_CONF)
-    assert same(mat, raw), diff(mat, raw)
-
-
-def test_type_filter_prunes_partitions(spark, sf001, canonical_path, capsys):
-    spark.conf.set(CANONICAL_PATH_CONF, canonical_path)
-    try:
-        activity.repo_push_totals(spark, sf001).explain(mode="formatted")
-    finally:
-        spark.conf.unset(CANONICAL_PATH_CONF)
-    text = capsys.readouterr().out
-    assert "PartitionFilters" in text and "PushEvent" in text.split("PartitionFilters", 1)[1].split("\n", 1)[0]
+    written = spark.read.parquet(path)
+    for operator, job in ((contributors.repo_push_totals, activity.repo_push_totals), (developers.time_in_repo, activity.time_in_repo)):
+        got, want = spark_rows(operator(written)), spark_rows(job(spark, sf001))
+        assert same(got, want), diff(got, want)
+    folders = {f.parent for f in Path(path).rglob("*.parquet")}
+    assert len(list(Path(path).rglob("*.parquet"))) <= len(folders) + 8
+
+
+COUNTING = [activity.repo_push_totals, activity.activity_counts, activity.commit_share, activity.repo_profile, issues.issue_lifecycle]
+EXTREMES = [activity.first_contributions, activity.repo_registry, activity.commit_recency, activity.closed_bug_counts, graphs.follow_profile]
+
+
+@pytest.mark.parametrize("job", COUNTING + EXTREMES, ids=lambda j: j.__name__)
+def test_doubled_rows_change_nothing(spark, sf001, tmp_path, job):
+    for name in ("tracked_repos", "issue_labels"):
+        (tmp_path / f"{name}.parquet").symlink_to(Path(sf001) / f"{name}.parquet")
+    raw = spark.read.parquet(f"{sf001}/archive_events.parquet")
+    raw.union(raw).write.parquet(str(tmp_path / "archive_events.parquet"))
+    got, want = spark_rows(job(spark, str(tmp_path))), spark_rows(job(spark, sf001))
+    assert same(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("job", COUNTING[:3], ids=lambda j: j.__name__)
+def test_copies_are_removed_without_sorting(spark, sf001, capsys, job):
+    job(spark, sf001).explain(mode="formatted")
+    first = capsys.readouterr().out.split("Exchange", 1)[0]
+    assert "SortAggregate" not in first

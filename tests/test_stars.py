@@ -71,3 +71,17 @@ def test_linear_trend_matches_least_squares(spark):
     assert out["work_for_company"]["intercept"] == pytest.approx(intercept)
     assert out["work_for_company"]["r2"] == pytest.approx(np.corrcoef(x, y)[0, 1] ** 2)
     assert out["work_for_company"]["n"] == len(xy)
+
+
+@pytest.mark.parametrize("points, want", [
+    ([(0.5, 1), (0.5, 3)], (None, None, None, 2)),
+    ([(0.25, 4), (0.75, 4)], (0.0, 4.0, None, 2)),
+    ([(0.5, 1)], (None, None, None, 1)),
+    ([], (None, None, None, 0)),
+    ([(1e-9, 1), (2e-9, 2), (3e-9, 3)], (1e9, 0.0, 1.0, 3)),
+])
+def test_linear_trend_without_spread(spark, points, want):
+    df = dataset(spark, [(f"r{i}", y, x, None) for i, (x, y) in enumerate(points)] or [("r", 1, None, None)])
+    row = next(r for r in stars.linear_trend(df).collect() if r["x"] == "work_for_company")
+    for got, expected in zip((row["slope"], row["intercept"], row["r2"], row["n"]), want):
+        assert got == (expected if expected is None else pytest.approx(expected, abs=1e-6))
