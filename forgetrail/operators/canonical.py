@@ -125,6 +125,21 @@ def repo_creations(events: DataFrame, keep_untyped: bool = False) -> DataFrame:
     return creates.filter(cond)
 
 
+PAGE_REPOSITORY_PATTERN = r"^https?://codehub\.example/([^/?#]+/[^/?#]+)"
+
+
+def event_repositories(events: DataFrame) -> DataFrame:
+    """The repository of every event but follows, taken from the event's page address where the record names none.
+
+    ``recovered`` tells the ones found that way; events of neither kind keep a null.
+    """
+    page = F.nullif(F.regexp_extract("url", PAGE_REPOSITORY_PATTERN, 1), F.lit(""))
+    return events.filter(F.col("type") != "FollowEvent").select(
+        "event_id", "type", F.coalesce("repository", page).alias("repository"),
+        (F.col("repository").isNull() & page.isNotNull()).alias("recovered"),
+    )
+
+
 def with_partition_columns(events: DataFrame) -> DataFrame:
     """Add the ``month`` partition column and the list of missing required keys."""
     missing = F.array_compact(F.array(

@@ -43,6 +43,25 @@ def developer_skills(events: DataFrame, responses: DataFrame) -> DataFrame:
     return per_push.groupBy("actor", C.file_extension("filename").alias("extension")).agg(F.count(F.lit(1)).alias("files"))
 
 
+def commits_per_skill(events: DataFrame, responses: DataFrame) -> DataFrame:
+    """Commits per developer, repository and skill (file extension), the developer's total in it and the repository's share.
+
+    All commits of a push count once for each extension among its changed
+    files, over every successful compare response of the push.
+    """
+    changed = responses.filter((F.col("kind") == "compare") & (F.col("status") == 200)).select(
+        "key", F.explode(F.from_json("body", COMPARE_SCHEMA)["files"]["filename"]).alias("filename")
+    )
+    skills = changed.filter(F.col("filename").isNotNull()).select("key", C.file_extension("filename").alias("skill")).distinct()
+    pushes = events.filter((F.col("type") == "PushEvent") & F.col("actor").isNotNull() & F.col("repository").isNotNull()).select(
+        "actor", "repository", F.coalesce("push_size", F.lit(0)).alias("commits"), C.compare_api_url("url").alias("key")
+    )
+    per = pushes.join(skills, "key").groupBy("actor", "repository", "skill").agg(F.sum("commits").cast("long").alias("repo_commits"))
+    totals = per.groupBy("actor", "skill").agg(F.sum("repo_commits").cast("long").alias("total_commits"))
+    share = F.when(F.col("total_commits") != 0, F.col("repo_commits") / F.col("total_commits"))
+    return per.join(totals, ["actor", "skill"]).select("actor", "repository", "skill", "repo_commits", "total_commits", share.alias("share"))
+
+
 def _profiles(events: DataFrame, responses: DataFrame) -> DataFrame:
     profiles = latest_ok(responses, "profile").select(F.col("key").alias("login"), F.from_json("body", PROFILE_SCHEMA).alias("p"))
     return distinct_pushers(events).join(profiles, "login")

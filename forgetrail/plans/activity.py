@@ -184,3 +184,21 @@ def activity_counts_by_actor(spark: SparkSession, root: str) -> DataFrame:
 def developer_attribute_history(spark: SparkSession, root: str, anchor: str = graphs.DEFAULT_ANCHOR) -> DataFrame:
     """Cumulative per-developer counts at each month end from the anchor."""
     return dev.attribute_history(events(spark, root), anchor)
+
+
+def event_repositories(spark: SparkSession, root: str) -> DataFrame:
+    """The repository of every event, from its page address where the record names none, so that imports don't lose it."""
+    return canonical.event_repositories(events(spark, root, columns=["repository", "url"]))
+
+
+def contributor_retention(spark: SparkSession, root: str, anchor: str = graphs.DEFAULT_ANCHOR) -> DataFrame:
+    """Of those who first contributed in a month, the share active in each later month."""
+    contributions = events_with_copies(spark, root, *ops.CONTRIBUTION_TYPES)
+    return graphs.contributor_retention(contributions.filter("repository is not null"), anchor)
+
+
+def repository_developer_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Average attributes of each repository's developers beside its stars: input of the star trends."""
+    ev = events(spark, root, columns=["created_at", "actor", "repository", "push_size", "snapshot"])
+    follows = graphs.follow_profile(graphs.follow_graph(events_with_copies(spark, root, "FollowEvent")))
+    return dev.repository_developer_averages(ev, follows)

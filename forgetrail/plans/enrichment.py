@@ -61,6 +61,11 @@ def developer_skills(spark: SparkSession, root: str) -> DataFrame:
     return ops.developer_skills(events(spark, root, "PushEvent", columns=["actor", "url"]), _responses(spark, root))
 
 
+def commits_per_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Commits per developer, repository and file extension, with the developer's total and the repository's share."""
+    return ops.commits_per_skill(events(spark, root, "PushEvent", columns=["actor", "repository", "url", "push_size"]), _responses(spark, root))
+
+
 def working_hours(spark: SparkSession, root: str) -> DataFrame:
     return ops.working_hours(events_with_copies(spark, root, "PushEvent"), _responses(spark, root))
 
