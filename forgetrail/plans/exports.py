@@ -23,7 +23,7 @@ def export_canonical_events(spark: SparkSession, root: str, out: str) -> None:
     """The canonical table, partitioned by type and month, rows with missing keys flagged in ``missing``.
 
     The carried columns (url, repository snapshot, page fields) are kept, so
-    every job can run on this table by setting ``forgetrail.canonical.path``.
+    every operator on canonical events can read this table.
     """
     write_canonical(events(spark, root).select(*CANONICAL_COLUMNS, *CARRIED_COLUMNS), out)
 

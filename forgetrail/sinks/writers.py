@@ -74,13 +74,13 @@ def write_csv_per_key(
     line_sep: str = "\r\n",
     mode: str = "errorifexists",
 ) -> None:
-    """One CSV file per key value (``key=value`` folders, with header).
+    """A folder of CSV files per key value (``key=value``, with header).
 
-    Rows are hash-partitioned by the key first so each key is written by one
-    task as one file; use it for per-key result tables, not raw events.
+    Rows of a key are brought together first, so most keys get one file; Spark
+    splits a key that is too large for one task.
     """
     key = list(key)
-    _csv_writer(df.repartition(*key), sep, quote_all, null_value, True, line_sep, mode).partitionBy(*key).csv(path)
+    _csv_writer(df.hint("rebalance", *key), sep, quote_all, null_value, True, line_sep, mode).partitionBy(*key).csv(path)
 
 
 def keyed_json(df: DataFrame, key: str, map_key: str, map_value: str) -> DataFrame:
