@@ -12,8 +12,9 @@ BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
 def lower_ascii(text: Column) -> Column:
-    """A-Z in lower case; every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """A-Z in lower case; every other character as it is. Texts of ASCII alone take Spark's faster ``lower``."""
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def words(text: Column) -> Column:

@@ -49,7 +49,7 @@ def test_a_single_label_scores_one_half(spark, docs):
 
 
 def test_base_scores_are_exact_and_the_model_beats_them(docs, monkeypatch):
-    monkeypatch.setattr(text_model, "FREQUENT_WORDS", 40)
+    monkeypatch.setattr(text_model, "MAX_FREQUENT", 40)
     rows = {r["doc_id"]: r["text"].encode().lower().decode().split() + ["\n"] for r in docs.collect()}
     seen = Counter(t for i, tokens in rows.items() if i % 10 for t in tokens)
     n, v = sum(seen.values()), len(seen)
