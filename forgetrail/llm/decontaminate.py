@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgetrail.llm.small import broadcast_if_small
+from forgetrail.llm.store import stored
 from forgetrail.llm.text import bind
 
 WINDOW = 5
@@ -91,6 +92,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_contained: float = 0.8
              F.bool_or(F.size(F.array_compact("item_values")) > 0).alias("has_values"))
         .filter(enough)
     )
+    pairs = stored(pairs)
     return _with_values_agreeing(texts, item, pairs).filter(enough)
 
 
