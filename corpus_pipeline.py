@@ -17,6 +17,8 @@ from forgetrail.llm.source_mix import mix_sources
 from forgetrail.llm.store import stored
 from forgetrail.llm.text import words
 
+PASSAGE_BYTES = 250
+
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """``docs`` with column ``text`` as its text, its length brought up to date."""
@@ -35,8 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of long passages; a document with no word left goes."""
-    spans = repeated_spans(docs).select("doc_id", F.col("text").alias("whole"), "spans")
+    """Cut later copies of passages of about 40 words or more; a document with no word left goes."""
+    spans = repeated_spans(docs, length=PASSAGE_BYTES).select("doc_id", F.col("text").alias("whole"), "spans")
     rest = spans.select("doc_id", remaining_text(F.col("whole"), F.col("spans")).alias("rest")).filter(F.size(words(F.col("rest"))) > 0)
     return _with_text(docs.drop("text").join(rest, "doc_id"), "rest", docs.columns)
 

@@ -7,7 +7,7 @@ previous factor, here cut at ``length`` bytes). Removing what such matches
 cover drops later copies and keeps the first.
 
 The order is only needed where something repeats. Each position is assigned to
-the rarest-looking (smallest by hash) 100-byte string within its next ``length``
+the string of ``length / 4`` bytes with the smallest hash within its next ``length``
 bytes; equal passages choose equal strings. Neighbouring positions that choose
 alike form a *run*. So:
 
@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from forgetrail.llm.store import stored
 
 LENGTH = 400
-ANCHOR = 100
 MAX_TOGETHER = 2000
 CHUNK_BYTES = 4_000_000
 
@@ -87,7 +86,7 @@ def sliding_minimum(x: np.ndarray, size: int) -> np.ndarray:
 
 def runs(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """``(anchor, whole, first, last)`` of each run: hashes of its string and of its text, and its positions."""
-    anchor_length = min(ANCHOR, length)
+    anchor_length = max(1, length // 4)
     strings = string_hashes(data, anchor_length)
     width = length - anchor_length + 1
     if len(strings) < width:
