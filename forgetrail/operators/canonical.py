@@ -46,8 +46,8 @@ def _target_candidates() -> list[Column]:
     return [C.unwrap_login(F.col("payload.target.login")), C.unwrap_login(F.col("target.login"))]
 
 
-def resolve_events(raw: DataFrame) -> DataFrame:
-    """One canonical row per stored row (copies included); a pure projection."""
+def resolve_events(raw: DataFrame, *keep: str) -> DataFrame:
+    """One canonical row per stored row (copies included), with further columns to ``keep``; a pure projection."""
     actor, actor_conflict = C.reconcile(_actor_candidates())
     repository, repo_conflict = C.reconcile(_repository_candidates())
     target, target_conflict = C.reconcile(_target_candidates())
@@ -81,7 +81,7 @@ def resolve_events(raw: DataFrame) -> DataFrame:
             "file_name",
             F.col("created_at").alias("created_at_text"),
             F.col("payload.ref_type").alias("ref_type"),
-            "web_start_date", "web_opened_author", "web_closed_date", "web_closed_author", "web_fetched",
+            "web_start_date", "web_opened_author", "web_closed_date", "web_closed_author", "web_fetched", *keep,
         )
         .withColumns({
             "repository_owner": C.key_owner("repository"),

@@ -53,6 +53,16 @@ def closed_feature_counts(events: DataFrame, labels: DataFrame, wanted: Sequence
     return closed_label_counts(events, labels, wanted, "closed_features")
 
 
+def closed_counts(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per closer, the closed issues with a bug label and those with a feature label, in one pass over both tables."""
+    kinds = labels.groupBy("issue").agg(
+        F.bool_or(C.has_any_label("labels", BUG_LABELS)).alias("bug"), F.bool_or(C.has_any_label("labels", FEATURE_LABELS)).alias("feature")
+    )
+    return issue_closers(events).join(kinds, "issue").groupBy("login").agg(
+        F.count_if("bug").alias("closed_bugs"), F.count_if("feature").alias("closed_features")
+    )
+
+
 def latest_responses(responses: DataFrame, kind: str) -> DataFrame:
     """The most recent stored response per key of one kind: ``(key, status, body)``."""
     r = responses.filter(F.col("kind") == kind)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgetrail.operators.canonical import CANONICAL_COLUMNS, resolve_events
 from forgetrail.operators.contributors import CONTRIBUTION_TYPES, repo_registry
+from forgetrail.sources.archive import parse_pieces, split_documents
 
 REPORT_COLUMNS = ["type", "events", "no_time", "no_actor", "no_repository", "conflicting", "before_creation", "repeated_rows"]
 
@@ -34,3 +36,23 @@ def validate_events(raw: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce("before_creation", F.lit(0)).cast("long").alias("before_creation"),
         (F.col("stored_rows") - F.col("events")).cast("long").alias("repeated_rows"),
     )
+
+
+def compare_load(files: DataFrame, stored_events: DataFrame) -> DataFrame:
+    """Per raw archive file, how its documents and the stored events differ.
+
+    Corrupt pieces take part in the join as well, so the files are decoded once.
+    ``stored_events`` are distinct canonical events with their ``file_name``.
+    """
+    fields = F.struct(*CANONICAL_COLUMNS)
+    raw = resolve_events(parse_pieces(split_documents(files)), "is_object").select("event_id", "file_name", "is_object", fields.alias("raw"))
+    kept = stored_events.select("event_id", F.col("file_name").alias("stored_file"), fields.alias("stored"))
+    document, stored = F.coalesce("is_object", F.lit(False)), F.col("stored").isNotNull()
+    counts = raw.join(kept, "event_id", "full").groupBy(F.coalesce("file_name", "stored_file").alias("file_name")).agg(
+        F.count_if(document).alias("decoded"),
+        F.count_if(~F.col("is_object")).alias("corrupt"),
+        F.count_if(document & ~stored).alias("missing"),
+        F.count_if(stored & ~document).alias("extra"),
+        F.count_if(document & stored & ~F.col("raw").eqNullSafe(F.col("stored"))).alias("differing"),
+    )
+    return files.select("file_name").join(counts, "file_name", "left").fillna(0)

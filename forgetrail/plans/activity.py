@@ -11,7 +11,7 @@ from forgetrail.operators import graphs
 from forgetrail.operators import issues as issue_ops
 from forgetrail.operators import labels as label_ops
 from forgetrail.operators.canonical import CANONICAL_COLUMNS
-from forgetrail.plans.common import events, events_with_copies, reuse, table
+from forgetrail.plans.common import events, events_with_copies, table
 
 
 def canonical_events(spark: SparkSession, root: str) -> DataFrame:
@@ -136,25 +136,15 @@ def closed_feature_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Columns of the canonical events that the attribute table reads.
-ATTRIBUTE_INPUT_COLUMNS = [
-    "event_id", "type", "created_at", "actor", "member", "target", "target_followers", "target_repos",
-    "repository", "push_size", "issue", "web_closed_author",
-]
+INVOLVEMENT_COLUMNS = ["actor", "repository", "member", "target", "push_size"]
 
 
 def developer_attributes(spark: SparkSession, root: str, as_of: str = dev.DEFAULT_AS_OF) -> DataFrame:
-    """The per-developer attribute table: every dimension joined on login.
-
-    The narrow event columns it needs are materialised once (see ``reuse``)
-    when the session has a checkpoint folder, since about eight aggregates read them.
-    """
-    ev = reuse(events(spark, root, columns=ATTRIBUTE_INPUT_COLUMNS))
-    labels = table(spark, root, "issue_labels")
+    """The per-developer attribute table: who they follow and work with, what they contribute, and when they push."""
     return dev.developer_attributes(
-        ev,
-        graphs.follow_profile(graphs.follow_graph(ev)),
-        label_ops.closed_bug_counts(ev, labels),
-        label_ops.closed_feature_counts(ev, labels),
+        events(spark, root, columns=INVOLVEMENT_COLUMNS),
+        events(spark, root, "PushEvent", columns=["actor", "created_at"]),
+        label_ops.closed_counts(events_with_copies(spark, root, "IssuesEvent"), table(spark, root, "issue_labels")),
         as_of,
     )
 
@@ -183,7 +173,7 @@ def activity_counts_by_actor(spark: SparkSession, root: str) -> DataFrame:
 
 def developer_attribute_history(spark: SparkSession, root: str, anchor: str = graphs.DEFAULT_ANCHOR) -> DataFrame:
     """Cumulative per-developer counts at each month end from the anchor."""
-    return dev.attribute_history(events(spark, root), anchor)
+    return dev.attribute_history(events(spark, root, columns=[*INVOLVEMENT_COLUMNS, "created_at"]), anchor)
 
 
 def event_repositories(spark: SparkSession, root: str) -> DataFrame:

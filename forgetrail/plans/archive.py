@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgetrail.operators.canonical import CANONICAL_COLUMNS
+from forgetrail.operators.validation import compare_load
 from forgetrail.sinks.writers import write_table
 from forgetrail.sources import archive
-from forgetrail.plans.common import table
+from forgetrail.plans.common import events, events_with_copies, table
 
 
 def archive_load(spark: SparkSession, root: str) -> DataFrame:
@@ -22,3 +23,15 @@ def run_archive_load(spark: SparkSession, root: str, out: str) -> None:
     _, quarantine = archive.decode_archive_files(files)
     write_table(quarantine, f"{out}/quarantine")
     write_table(archive.corrupt_counts(spark.read.parquet(f"{out}/quarantine")), f"{out}/corrupt_counts")
+
+
+def archive_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Check of a finished load: per raw file, events that the stored table lacks, holds differently or holds without a document."""
+    stored = events(spark, root, columns=[*CANONICAL_COLUMNS, "file_name"])
+    return compare_load(table(spark, root, "archive_files"), stored)
+
+
+def write_missing_events(spark: SparkSession, root: str, out: str) -> None:
+    """The decoded events that the stored table lacks, for loading them again."""
+    stored = events_with_copies(spark, root).select("event_id")
+    write_table(archive_load(spark, root).join(stored, "event_id", "left_anti").select(*CANONICAL_COLUMNS), out)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,34 +30,3 @@ def events(spark: SparkSession, root: str, *types: str, columns: Sequence[str] =
 def events_with_copies(spark: SparkSession, root: str, *types: str) -> DataFrame:
     """Canonical events with repeated rows left in, for jobs that take minima, maxima or distinct values; needs no shuffle."""
     return _of_types(resolve_events(table(spark, root, "archive_events")), types)
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder: the ``spark.checkpoint.dir`` setting, or the one set on the context."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        return base
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect) only have the setting.
-        return None
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame that several later aggregates read, when the session names a checkpoint folder.
-
-    The rows are written once as a Parquet table in a new folder under
-    ``spark.checkpoint.dir`` (a shared folder on a cluster) and read back: the
-    aggregates then scan that columnar table, with pruning, instead of each
-    re-scanning and re-resolving the archive, and its lineage is cut, so a lost
-    executor recomputes nothing upstream. Without a checkpoint folder the
-    DataFrame is returned as it is.
-    """
-    spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base is None:
-        return df
-    path = f"{base.rstrip('/')}/reuse-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)

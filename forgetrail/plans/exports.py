@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forgetrail.operators import graphs as graph_ops
 from forgetrail.operators.canonical import CANONICAL_COLUMNS, CARRIED_COLUMNS
 from forgetrail.operators.extracts import NORMALIZERS
-from forgetrail.plans import activity, enrichment, extracts, graphs, issues
+from forgetrail.plans import activity, archive, enrichment, extracts, graphs, issues
 from forgetrail.plans.common import events, table
 from forgetrail.sinks import writers
 from forgetrail.sources.archive import write_canonical
@@ -164,7 +164,14 @@ def export_monthly_follow_snapshots(spark: SparkSession, root: str, out: str, an
     writers.write_table(graph_ops.monthly_follow_snapshots(edges, anchor), f"{out}/sizes")
 
 
+def export_archive_load_audit(spark: SparkSession, root: str, out: str) -> None:
+    """The audit of a load and the events to load again."""
+    writers.write_table(archive.archive_load_audit(spark, root), f"{out}/files")
+    archive.write_missing_events(spark, root, f"{out}/missing")
+
+
 EXPORTS = {
+    "archive_load_audit": export_archive_load_audit,
     "canonical_events": export_canonical_events,
     "issue_lifecycle": export_issue_lifecycles,
     "issue_lifecycle_enriched": export_issue_lifecycles_enriched,

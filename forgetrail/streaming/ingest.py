@@ -85,13 +85,18 @@ def archive_event_stream(spark: SparkSession, landing: str, schema, max_files_pe
     return reader.parquet(landing)
 
 
+CONTRIBUTION_STATE = "repository string, actor string, first_at timestamp, batch_id long"
+
+
 def write_contribution_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Per-batch first contributions, appended as this batch's delta of the state table.
+    """First contributions of one batch, added to the state table in a folder of that batch.
 
     ``min`` is commutative and idempotent, so repeated rows, late rows and a
-    batch appended twice after a failure cannot change the merged state.
+    batch written twice after a failure cannot change the merged state.
     """
-    first_contributions(resolve_events(batch)).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{state}/deltas")
+    first_contributions(resolve_events(batch)).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+        "batch_id"
+    ).parquet(f"{state}/deltas")
 
 
 def start_incremental_first_contributions(events: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -103,18 +108,24 @@ def start_incremental_first_contributions(events: DataFrame, state: str, checkpo
     return writer.start()
 
 
-def first_contributions_state(spark: SparkSession, state: str, base: str | None = None) -> DataFrame:
-    """The current state: the minimum over all appended batch deltas, and over a compacted ``base`` if given.
+def _state_rows(spark: SparkSession, state: str, base: str | None) -> DataFrame:
+    """Rows of the compacted ``base`` and of the batches after it; folders of earlier batches are not read."""
+    deltas = spark.read.schema(CONTRIBUTION_STATE).parquet(f"{state}/deltas")
+    if base is None:
+        return deltas
+    compacted = spark.read.schema(CONTRIBUTION_STATE).parquet(base)
+    through = compacted.agg(F.max("batch_id")).first()[0]
+    return compacted.unionByName(deltas.filter(F.col("batch_id") > F.lit(-1 if through is None else through)))
 
-    Merging is a grouped ``min`` with a map-side phase, so deltas may overlap a
-    compacted base freely.
-    """
-    rows = spark.read.parquet(f"{state}/deltas").select("repository", "actor", "first_at")
-    if base is not None:
-        rows = rows.unionByName(spark.read.parquet(base).select("repository", "actor", "first_at"))
-    return rows.groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
+
+def first_contributions_state(spark: SparkSession, state: str, base: str | None = None) -> DataFrame:
+    """The current state: first contributions over all batches, starting from a compacted ``base`` if given."""
+    return _state_rows(spark, state, base).groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
 
 
 def compact_state(spark: SparkSession, state: str, out: str, base: str | None = None) -> None:
-    """Write the merged state as a new table ``out``, to use as the next ``base``."""
-    first_contributions_state(spark, state, base).write.mode("errorifexists").parquet(out)
+    """Write the merged state as a new table ``out``, to use as the next ``base``; its ``batch_id`` is the last batch merged."""
+    rows = _state_rows(spark, state, base)
+    through = rows.agg(F.max("batch_id")).first()[0]
+    merged = rows.filter(F.col("batch_id") <= F.lit(through)).groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
+    merged.withColumn("batch_id", F.lit(through).cast("long")).write.mode("errorifexists").parquet(out)

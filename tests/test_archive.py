@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from forgetrail.operators.validation import compare_load
 from forgetrail.plans import activity, archive
 from forgetrail.sources import archive as A
 
@@ -82,3 +83,24 @@ def test_read_archive_month_selects_files_and_tags_hours(spark, tmp_path):
     assert got == [("2013-03-01-0.json.gz", 0, "A", 0), ("2013-03-31-23.json.gz", 0, "B", 23), ("2013-03-31-23.json.gz", 1, "C", 23)]
     assert bad.count() == 0
     assert A.read_archive(spark, str(tmp_path / "*.json.gz")).count() == 3
+
+
+def test_audit_counts_every_difference(spark):
+    # Made-up archive text: two documents and a cut-off one, then a file with nothing but blanks.
+    files = spark.createDataFrame([("2013-01-01-0.json.gz", '{"type":"A"}{"type":"B"}{"type":"C"}{"ty'), ("2013-01-01-1.json.gz", " \n")], "file_name string, content string")
+    decoded = A.archive_events_from_files(files)
+    changed = decoded.filter("type != 'A'").withColumn("type", F.when(F.col("type") == "B", "X").otherwise(F.col("type")))
+    unknown = decoded.filter("type = 'A'").withColumn("event_id", F.concat("file_name", F.lit("#3")))
+    elsewhere = decoded.filter("type = 'A'").withColumns({"event_id": F.lit("gone#0"), "file_name": F.lit("gone")})
+    got = compare_load(files, changed.union(unknown).union(elsewhere))
+    assert sorted(tuple(r) for r in got.collect()) == [("2013-01-01-0.json.gz", 3, 1, 1, 1, 1), ("2013-01-01-1.json.gz", 0, 0, 0, 0, 0)]
+
+
+def test_audit_adds_up_to_the_stored_events(spark, odd_root, tmp_path):
+    report = archive.archive_load_audit(spark, odd_root)
+    stored = activity.canonical_events(spark, odd_root).groupBy(F.substring_index("event_id", "#", 1).alias("file_name")).count()
+    both = report.join(stored, "file_name", "left").fillna(0)
+    assert both.count() == spark.read.parquet(f"{odd_root}/archive_files.parquet").count()
+    assert both.filter("decoded - missing + extra != count").count() == 0
+    archive.write_missing_events(spark, odd_root, str(tmp_path / "missing"))
+    assert spark.read.parquet(str(tmp_path / "missing")).count() == report.agg(F.sum("missing")).first()[0]
