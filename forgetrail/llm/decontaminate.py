@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, units after a number and names are replaced by
-typed placeholders and other words are lower-cased, without punctuation.
+typed placeholders and other words are lower-cased, without punctuation. Where
+capitals don't tell the names, as in a copy in upper case, names match as words.
 Documents are joined to benchmark items on hashes of template windows. For the
 pairs that share enough windows, the values behind the placeholders must
 correspond throughout the question: if it says "3 ... 3" and the document
@@ -27,21 +28,49 @@ UNITS = (
     "month months year years percent dollar dollars euro euros cent cents degree degrees mph kmh kb mb gb tb"
 ).split()
 
+# Words that often open sentences and questions; capitalised, they are no names.
+OPENERS = (
+    "after all also although an and another any are as assume at because before both but by calculate can compute consider could "
+    "determine did do does during each every find first following for from given had has have he her here his how however if in "
+    "is it its let many most my next no not now of on once one only or other our she should since so solve some such suppose "
+    "that the their then there these they this those though through to two under until was we were what when where whether "
+    "which while who whom whose why with without would you your "
+    "aber alle als am an auf aus bei bis da das dem den der des die dies diese dieser doch ein eine einem einen einer er es "
+    "für hat ihr im in ist man mit nach nicht nun nur ob oder sie sind so und unter vom von vor wann warum was welche welcher "
+    "welches wenn wer wie wieviel wir wo zu zum zur zwei "
+    "après au aux avec ce ces cette chaque combien comment dans de depuis des du elle elles en est et il ils je la le les leur "
+    "lorsque mais nous on où par pendant pour pourquoi quand que quel quelle quelles quels qui sa selon ses si son sur un une vous "
+    "al antes como cómo con cuando cuándo cuál cuáles cuántas cuántos cuánto del desde después donde dónde el ella ellos entre "
+    "esta este esto hay las lo los más no para pero por porque qué quién se según ser si sin sobre su sus también todos una unos y"
+).split()
+
 # Characters of the private-use area that mark a value's type.
 NUMBER, UNIT, NAME = "", "", ""
 MARKS = f"{NUMBER}-{NAME}"
 
 
-def marked(text: Column, values: bool = False) -> Column:
-    """The text in lower case with a mark for each number, unit and name, before the value or in its place.
+def marked(text: Column) -> Column:
+    """The text in lower case with a mark before each number, unit and name.
 
-    A name is a capitalised word whose predecessor doesn't end a sentence.
+    A name is a capitalised word, also at the start of a sentence, other than the ``OPENERS``.
     """
-    word, number = ("$1", "$1") if values else ("", "")
     plain = F.regexp_replace(text, f"[{MARKS}]", " ")
-    names = F.regexp_replace(plain, r"(\p{Lu}(?<=[^\s.!?:]\s\p{Lu})\p{Ll}++)(?![\p{L}\p{N}])", f"{NAME}{word}")
-    units = F.regexp_replace(names, rf"(?i)(?<=\d)\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {UNIT}{word}")
-    return F.lower(F.regexp_replace(units, r"(\d++)", f" {NUMBER}{number} "))
+    opener = "|".join(w.capitalize() for w in OPENERS)
+    units = F.regexp_replace(plain, rf"(?i)(?<=\d)\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {UNIT}$1")
+    names = F.regexp_replace(
+        units, rf"(\p{{Lu}}(?<![\p{{L}}\p{{N}}{UNIT}]\p{{Lu}})(?<!(?=(?:{opener})(?![\p{{L}}\p{{N}}]))\p{{Lu}})\p{{Ll}}++)(?![\p{{L}}\p{{N}}])", f"{NAME}$1"
+    )
+    return F.lower(F.regexp_replace(names, r"(\d++)", f" {NUMBER}$1 "))
+
+
+def template(text: Column) -> Column:
+    """Tokens of a marked text, with a mark alone in place of each number, unit and name."""
+    return tokens(F.regexp_replace(text, rf"([{MARKS}])[\p{{L}}\p{{N}}]++", "$1"))
+
+
+def named_template(text: Column) -> Column:
+    """Like ``template``, but names stay words: the same for a text in any case."""
+    return tokens(F.regexp_replace(F.translate(text, NAME, ""), rf"([{NUMBER}{UNIT}])[\p{{L}}\p{{N}}]++", "$1"))
 
 
 def tokens(text: Column) -> Column:
@@ -58,13 +87,21 @@ def windows(of: Column) -> Column:
 
 
 def valued_windows(texts: DataFrame) -> DataFrame:
-    """Replaces column ``text`` by rows ``(hash, values)``, one per window; values are null at literal words."""
-    value = lambda x: F.when(x.rlike(f"^[{MARKS}]"), x)
-    split = texts.withColumns({"template": tokens(marked(F.col("text"))), "values": F.transform(tokens(marked(F.col("text"), True)), value)})
-    return (
-        split.select("*", F.posexplode(windows(F.col("template"))).alias("at", "hash"))
-        .withColumn("values", F.slice("values", F.col("at") + 1, WINDOW)).drop("text", "template", "at")
-    )
+    """Replaces column ``text`` by rows ``(window, hash, values)``, one or two per window.
+
+    ``window`` is the hash of the template. ``hash`` is the same or, in a second
+    row for windows with names, that of the template with names as words.
+    ``values`` are null at literal words.
+    """
+    split = texts.withColumn("text", marked(F.col("text"))).withColumns({
+        "values": tokens(F.col("text")), "window": windows(template(F.col("text"))), "named": windows(named_template(F.col("text"))),
+    })
+    at = split.select("*", F.posexplode(F.arrays_zip("window", "named")).alias("at", "both")).withColumn("values", F.slice("values", F.col("at") + 1, WINDOW))
+    marked_by = lambda marks: F.transform("values", lambda x: F.when(x.rlike(f"^[{marks}]"), x))
+    reading = lambda hashed, marks: F.struct(hashed.alias("hash"), marked_by(marks).alias("values"))
+    read = F.array_distinct(F.array(reading(F.col("both.window"), MARKS), reading(F.col("both.named"), NUMBER + UNIT)))
+    rows = at.select(*[c for c in texts.columns if c != "text"], F.col("both.window").alias("window"), F.explode(read).alias("read"))
+    return rows.select("*", "read.*").drop("read")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_contained: float = 0.8, key: str = "doc_id",
@@ -78,17 +115,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_contained: float = 0.8
     doesn't matter: each document meets the windows of an item by itself.
     """
     item = valued_windows(benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("text")))
-    item = item.filter(F.size(F.array_compact("values")) <= WINDOW - MIN_LITERALS)
-    item = item.groupBy("item_id", "hash").agg(F.min("values").alias("item_values"))
-    item = broadcast_if_small(item.withColumn("n_windows", F.count("*").over(Window.partitionBy("item_id"))))
+    of_window = Window.partitionBy("item_id", "window")
+    item = item.withColumn("n_values", F.max(F.size(F.array_compact("values"))).over(of_window)).filter(F.col("n_values") <= WINDOW - MIN_LITERALS)
+    item = item.groupBy("item_id", "window", "hash").agg(F.min("values").alias("item_values"))
+    item = broadcast_if_small(item.withColumn("n_windows", F.size(F.collect_set("window").over(Window.partitionBy("item_id")))))
 
     texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter(F.col("text").isNotNull())
     enough = F.col("contained") >= min_contained
     pairs = (
-        texts.select("doc_id", F.explode(windows(tokens(marked(F.col("text"))))).alias("hash"))
+        texts.select("doc_id", marked(F.col("text")).alias("text"))
+        .select("doc_id", F.explode(F.array_union(windows(template(F.col("text"))), windows(named_template(F.col("text"))))).alias("hash"))
         .join(item, "hash")
         .groupBy("doc_id", "item_id", "n_windows")
-        .agg((F.count_distinct("hash") / F.col("n_windows")).alias("contained"),
+        .agg((F.count_distinct("window") / F.col("n_windows")).alias("contained"),
              F.bool_or(F.size(F.array_compact("item_values")) > 0).alias("has_values"))
         .filter(enough)
     )
@@ -101,18 +140,18 @@ def _with_values_agreeing(texts: DataFrame, item: DataFrame, pairs: DataFrame) -
     open_pairs = pairs.filter("has_values").select("doc_id", "item_id")
     again = texts.join(open_pairs.select("doc_id").distinct(), "doc_id", "left_semi")
     found = (
-        valued_windows(again)
+        valued_windows(again).drop("window")
         .join(item, "hash").join(open_pairs, ["doc_id", "item_id"], "left_semi")
-        .select("doc_id", "item_id", "n_windows", "hash", "values", F.explode(F.arrays_zip("item_values", "values")).alias("slot"))
+        .select("doc_id", "item_id", "n_windows", "window", "hash", "values", F.explode(F.arrays_zip("item_values", "values")).alias("slot"))
         .select("*", F.col("slot.item_values").alias("asked"), F.col("slot.values").alias("given")).drop("slot")
     )
-    uses = found.filter("asked is not null").groupBy("doc_id", "item_id", "asked", "given").agg(F.count_distinct("hash").alias("uses"))
+    uses = found.filter("asked is not null").groupBy("doc_id", "item_id", "asked", "given").agg(F.count_distinct("window").alias("uses"))
     prevailing = uses.groupBy("doc_id", "item_id", "asked").agg(F.max_by("given", F.struct("uses", "given")).alias("prevailing"))
     agreeing = (
         found.join(prevailing, ["doc_id", "item_id", "asked"], "left")
-        .groupBy("doc_id", "item_id", "n_windows", "hash", "values")
+        .groupBy("doc_id", "item_id", "n_windows", "window", "hash", "values")
         .agg(F.bool_and(F.col("asked").isNull() | (F.col("given") == F.col("prevailing"))).alias("agrees")).filter("agrees")
-        .groupBy("doc_id", "item_id").agg((F.count_distinct("hash") / F.first("n_windows")).alias("agreeing"))
+        .groupBy("doc_id", "item_id").agg((F.count_distinct("window") / F.first("n_windows")).alias("agreeing"))
     )
     return pairs.join(agreeing, ["doc_id", "item_id"], "left").select(
         "doc_id", "item_id", "n_windows", F.when(F.col("has_values"), F.coalesce("agreeing", F.lit(0.0))).otherwise(F.col("contained")).alias("contained")

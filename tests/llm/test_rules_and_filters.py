@@ -97,7 +97,8 @@ QUESTION = "A train leaves Berlin at 9 and covers 120 km before it meets a secon
 
 @pytest.mark.parametrize("text, leaks", [
     (QUESTION, True),
-    (f"Some words before. {QUESTION.upper()} And after.", False),
+    (f"Some words before. {QUESTION.upper()} And after.", True),
+    (QUESTION.title(), True),
     (f"Quiz of the day: {QUESTION}", True),
     (QUESTION.replace("120", "75").replace("Berlin", "Madrid"), True),
     (QUESTION.replace("120", "75", 1), False),
@@ -109,3 +110,11 @@ def test_leaks_also_with_other_values(spark, text, leaks):
     items = spark.createDataFrame([(7, QUESTION), (8, "too short"), (9, None)], "item_id long, text string")
     found = decontaminate.find_leaks(docs, items, min_contained=0.85).collect()
     assert [(r["doc_id"], r["item_id"]) for r in found] == ([(1, 7)] if leaks else [])
+
+
+def test_names_may_open_sentences(spark):
+    asked = "Mia buys 4 red pencils at the shop. Mia gives two of them to her brother. Mia then sells the rest for 9 cents."
+    texts = [asked.replace("Mia", "Ben"), asked.lower(), "Paris is the capital of France, as all know."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, asked), (8, "What is the capital of France?")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()} == {(0, 7), (1, 7)}
