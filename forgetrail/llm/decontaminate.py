@@ -5,7 +5,7 @@ typed placeholders and other words are lower-cased, without punctuation. Where
 capitals don't tell the names, as in a copy in upper case, names match as words.
 Documents are joined to benchmark items on hashes of template windows. For the
 pairs that share enough windows, the values behind the placeholders must
-correspond throughout the question: if it says "3 ... 3" and the document
+correspond throughout an occurrence of the question: if it says "3 ... 3" and the document
 "5 ... 7", the windows that disagree with the prevailing correspondence don't
 count.
 """
@@ -87,7 +87,7 @@ def windows(of: Column) -> Column:
 
 
 def valued_windows(texts: DataFrame) -> DataFrame:
-    """Replaces column ``text`` by rows ``(window, hash, values)``, one or two per window.
+    """Replaces column ``text`` by rows ``(at, window, hash, values)``, one or two per window, which starts at token ``at``.
 
     ``window`` is the hash of the template. ``hash`` is the same or, in a second
     row for windows with names, that of the template with names as words.
@@ -100,7 +100,7 @@ def valued_windows(texts: DataFrame) -> DataFrame:
     marked_by = lambda marks: F.transform("values", lambda x: F.when(x.rlike(f"^[{marks}]"), x))
     reading = lambda hashed, marks: F.struct(hashed.alias("hash"), marked_by(marks).alias("values"))
     read = F.array_distinct(F.array(reading(F.col("both.window"), MARKS), reading(F.col("both.named"), NUMBER + UNIT)))
-    rows = at.select(*[c for c in texts.columns if c != "text"], F.col("both.window").alias("window"), F.explode(read).alias("read"))
+    rows = at.select(*[c for c in texts.columns if c != "text"], "at", F.col("both.window").alias("window"), F.explode(read).alias("read"))
     return rows.select("*", "read.*").drop("read")
 
 
@@ -117,7 +117,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_contained: float = 0.8
     item = valued_windows(benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("text")))
     of_window = Window.partitionBy("item_id", "window")
     item = item.withColumn("n_values", F.max(F.size(F.array_compact("values"))).over(of_window)).filter(F.col("n_values") <= WINDOW - MIN_LITERALS)
-    item = item.groupBy("item_id", "window", "hash").agg(F.min("values").alias("item_values"))
+    item = item.select("item_id", "window", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values")).distinct()
+    item = item.withColumn("reach", F.max("item_at").over(Window.partitionBy("item_id")) + WINDOW)
     item = broadcast_if_small(item.withColumn("n_windows", F.size(F.collect_set("window").over(Window.partitionBy("item_id")))))
 
     texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter(F.col("text").isNotNull())
@@ -135,23 +136,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_contained: float = 0.8
     return _with_values_agreeing(texts, item, pairs).filter(enough)
 
 
+def _places(text: Column, offset: Column, reach: Column) -> Column:
+    """The occurrences of an item that a matching window may belong to, by how much later it stands in the text than in the item.
+
+    Windows of a verbatim occurrence have one offset. Where words were added or
+    left out it drifts, so ranges of half an item's length, which overlap, are
+    occurrences as well, and so is the whole document.
+    """
+    step = F.greatest(F.lit(1), F.floor(reach / 4))
+    place = lambda of, width, start: F.struct(of.alias("of"), F.lit(width).alias("width"), start.cast("long").alias("start"))
+    part = F.floor(offset / step)
+    return F.array(place(text, 0, offset), place(text, 1, part), place(text, 1, part - 1), place(F.lit(0).cast("long"), 2, F.lit(0)))
+
+
 def _with_values_agreeing(texts: DataFrame, item: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` with ``contained`` counting only windows whose values follow the prevailing correspondence."""
+    """``pairs`` with ``contained`` counting only windows whose values follow the prevailing correspondence.
+
+    Each occurrence of an item in a document has its own correspondence; the one with most windows agreeing counts.
+    """
     open_pairs = pairs.filter("has_values").select("doc_id", "item_id")
     again = texts.join(open_pairs.select("doc_id").distinct(), "doc_id", "left_semi")
     found = (
-        valued_windows(again).drop("window")
+        valued_windows(again.withColumn("of", F.xxhash64("text"))).drop("window")
         .join(item, "hash").join(open_pairs, ["doc_id", "item_id"], "left_semi")
-        .select("doc_id", "item_id", "n_windows", "window", "hash", "values", F.explode(F.arrays_zip("item_values", "values")).alias("slot"))
+        .withColumn("place", F.explode(_places(F.col("of"), F.col("at") - F.col("item_at"), F.col("reach"))))
+        .select("doc_id", "item_id", "place", "n_windows", "window", F.struct("of", "at", "item_at", "hash").alias("match"),
+                F.explode(F.arrays_zip("item_values", "values")).alias("slot"))
         .select("*", F.col("slot.item_values").alias("asked"), F.col("slot.values").alias("given")).drop("slot")
     )
-    uses = found.filter("asked is not null").groupBy("doc_id", "item_id", "asked", "given").agg(F.count_distinct("window").alias("uses"))
-    prevailing = uses.groupBy("doc_id", "item_id", "asked").agg(F.max_by("given", F.struct("uses", "given")).alias("prevailing"))
+    occurrence = ["doc_id", "item_id", "place"]
+    uses = found.filter("asked is not null").groupBy(*occurrence, "asked", "given").agg(F.count_distinct("window").alias("uses"))
+    prevailing = uses.groupBy(*occurrence, "asked").agg(F.max_by("given", F.struct("uses", "given")).alias("prevailing"))
     agreeing = (
-        found.join(prevailing, ["doc_id", "item_id", "asked"], "left")
-        .groupBy("doc_id", "item_id", "n_windows", "window", "hash", "values")
+        found.join(prevailing, [*occurrence, "asked"], "left")
+        .groupBy(*occurrence, "n_windows", "window", "match")
         .agg(F.bool_and(F.col("asked").isNull() | (F.col("given") == F.col("prevailing"))).alias("agrees")).filter("agrees")
-        .groupBy("doc_id", "item_id").agg((F.count_distinct("window") / F.first("n_windows")).alias("agreeing"))
+        .groupBy(*occurrence).agg((F.count_distinct("window") / F.first("n_windows")).alias("agreeing"))
+        .groupBy("doc_id", "item_id").agg(F.max("agreeing").alias("agreeing"))
     )
     return pairs.join(agreeing, ["doc_id", "item_id"], "left").select(
         "doc_id", "item_id", "n_windows", F.when(F.col("has_values"), F.coalesce("agreeing", F.lit(0.0))).otherwise(F.col("contained")).alias("contained")

@@ -118,3 +118,13 @@ def test_names_may_open_sentences(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, asked), (8, "What is the capital of France?")], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()} == {(0, 7), (1, 7)}
+
+
+def test_each_occurrence_has_its_own_values(spark):
+    other = QUESTION.replace("Berlin", "Madrid").replace("at 9", "at 7").replace("120", "75").replace("Hamburg", "Seville")
+    wrong = QUESTION.replace("120", "75", 1)
+    texts = [(1, f"{QUESTION} {other}"), (2, f"{other} {SENTENCE} {QUESTION}"), (3, QUESTION), (3, other), (4, f"{wrong} {SENTENCE}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, items, min_contained=0.85).collect()
+    assert {r["doc_id"]: r["contained"] for r in found} == {1: 1.0, 2: 1.0, 3: 1.0}
