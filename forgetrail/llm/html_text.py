@@ -4,9 +4,9 @@ A streaming parser turns a page into lines, one per block element. Each line
 has a ratio of characters to tags. Smoothed with a Gaussian over neighbouring
 lines, high ratios cluster where the content is: lines above the threshold (the
 mean of the smoothed ratios) vote, by length, for the region that holds them,
-which is the innermost article, main element or part of the body. The regions
-with content lines are kept whole, so a short paragraph or a heading inside an
-article stays.
+which is the innermost article or main element. On pages without these it is
+the innermost part of the body that holds nearly all of the content lines.
+Regions are kept whole, so a short paragraph or a heading inside an article stays.
 
 Elements that never hold content are left out while parsing, by name or by a
 word in their class, id or role: menus, headers and footers of the page,
@@ -30,6 +30,8 @@ BLOCKS = frozenset(
     "h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 REGIONS = frozenset(["article", "main"])
+PARTS = frozenset(["body", "div", "section", "td"])
+NEARLY_ALL = 0.8
 LEFT_OUT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
@@ -48,39 +50,58 @@ CUT_OFF = re.compile(r"<(?:!--(?:(?!-->)[\s\S])*|[a-zA-Z/!?][^<>]*)\Z")
 @dataclass
 class Line:
     region: int
+    part: int = 0
+    named: int = 0
     words: list[str] = field(default_factory=list)
     tags: int = 0
 
 
 class PageLines(HTMLParser):
-    """Lines of a page in order; each knows its region (0: none) and the tags seen in it."""
+    """Lines of a page in order; each knows its region, part and named element (0: none) and the tags seen in it.
+
+    Named elements are those with a word of ``LEFT_OUT_NAMES``. ``parts`` and
+    ``named`` hold the number of the enclosing one for each; it is always smaller.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # name, left out, region
+        self.open: list[tuple[str, bool, int, int, int]] = []  # name, left out, region, part, named
         self.lines = [Line(0)]
         self.regions = 0
+        self.parts, self.named = [0], [0]
+        self.with_main: set[int] = set()
 
     @property
-    def state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def state(self) -> tuple[bool, int, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0, 0)
 
     def new_line(self) -> None:
         if self.lines[-1].words:
-            self.lines.append(Line(self.state[1]))
-        self.lines[-1].region = self.state[1]
+            self.lines.append(Line(0))
+        self.lines[-1].region, self.lines[-1].part, self.lines[-1].named = self.state[1:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and tag in CLOSED_BY_NEXT.get(self.open[-1][0], ()):
             self.open.pop()
-        left_out, region = self.state
+        left_out, region, part, named = self.state
         if tag not in VOID:
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            unwanted = tag in LEFT_OUT or (tag == "header" and not region) or bool(tag not in ("html", "body") and LEFT_OUT_NAMES.search(named))
-            if tag in REGIONS and not left_out and not unwanted:
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+            left_out = left_out or tag in LEFT_OUT or (tag == "header" and not region)
+            starts_named = not left_out and tag not in ("html", "body") and bool(LEFT_OUT_NAMES.search(names))
+            if starts_named:
+                self.named.append(named)
+                named = len(self.named) - 1
+            if tag in REGIONS and not left_out:
                 self.regions += 1
                 region = self.regions
-            self.open.append((tag, left_out or unwanted, region))
+                if tag == "main":
+                    self.with_main.add(named)
+            if tag in PARTS and not left_out:
+                self.parts.append(part)
+                part = len(self.parts) - 1
+            self.open.append((tag, left_out, region, part, named))
+            if starts_named and tag not in BLOCKS:
+                self.new_line()
         if tag in BLOCKS:
             self.new_line()
         elif tag == "br":
@@ -90,7 +111,10 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
+                named = self.state[3]
                 del self.open[depth:]
+                if named != self.state[3] and tag not in BLOCKS:
+                    self.new_line()
                 break
         if tag in BLOCKS:
             self.new_line()
@@ -101,13 +125,22 @@ class PageLines(HTMLParser):
             self.lines[-1].words.append(data)
 
 
-def page_lines(html: str) -> list[tuple[str, int, int]]:
-    """``(text, tags, region)`` of each line with text, white space as single spaces."""
+def within(parents: list[int], amounts: list[int]) -> list[int]:
+    """Amounts of nested elements, each with those inside it."""
+    total = list(amounts)
+    for i in range(len(parents) - 1, 0, -1):
+        total[parents[i]] += total[i]
+    return total
+
+
+def page_lines(html: str) -> tuple[list[tuple[str, Line]], list[int]]:
+    """Each line with text, white space as single spaces, and for each part of the page the one around it."""
     parser = PageLines()
     parser.feed(CUT_OFF.sub("", html))
     parser.close()
-    joined = ((" ".join("".join(x.words).split()), x.tags, x.region) for x in parser.lines)
-    return [x for x in joined if x[0]]
+    joined = ((" ".join("".join(x.words).split()), x) for x in parser.lines)
+    lines = [x for x in joined if x[0]]
+    return [x for x in lines if not x[1].named], parser.parts
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -119,15 +152,24 @@ def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The content lines of a page, two line breaks between them; empty for null, empty or contentless pages."""
-    lines = page_lines(html or "")
+    """The lines of a page's content regions, two line breaks between them; empty for null, empty or contentless pages."""
+    lines, parts = page_lines(html or "")
     if not lines:
         return ""
-    ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
+    ratio = smoothed(np.array([len(text) / max(1, line.tags) for text, line in lines]))
     content = ratio >= ratio.mean()
-    regions = {region for (_, _, region), chosen in zip(lines, content) if chosen and region}
-    inside = [text for text, _, region in lines if region in regions]
-    return "\n\n".join(inside or [text for (text, _, _), chosen in zip(lines, content) if chosen])
+    regions = {line.region for (_, line), chosen in zip(lines, content) if chosen and line.region}
+    if regions:
+        return "\n\n".join(text for text, line in lines if line.region in regions)
+    votes = [0] * len(parts)
+    for (text, line), chosen in zip(lines, content):
+        votes[line.part] += len(text) * bool(chosen)
+    votes = within(parts, votes)
+    innermost = max(i for i, v in enumerate(votes) if v >= NEARLY_ALL * votes[0])
+    inside = [i == innermost for i in range(len(parts))]
+    for i in range(innermost + 1, len(parts)):
+        inside[i] = inside[parts[i]]
+    return "\n\n".join(text for text, line in lines if inside[line.part])
 
 
 @F.pandas_udf(StringType())

@@ -29,6 +29,18 @@ def test_without_an_article_dense_lines_count():
     assert "running text" in found and "L3" not in found
 
 
+@pytest.mark.parametrize("page", [
+    "<body>{}</body>",
+    "<body><div><a href=/>Home</a></div><div><div>{}</div></div><div><a href=/>Imprint</a></div></body>",
+    "<table><tr><td><a href=/>Home</a><td>{}</table>",
+])
+def test_without_an_article_its_part_of_the_page_is_kept_whole(page):
+    long = "A long paragraph of running text that holds what the page is about. " * 4
+    text = ["A title", long.strip(), "Short.", long.strip(), "A heading", long.strip()]
+    html = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p><h2>{}</h2><p>{}</p>".format(*text)
+    assert main_text(page.format(html)) == "\n\n".join(text)
+
+
 @pytest.mark.parametrize("html", [None, "", "<html></html>", "<nav>Menu</nav>", "<!-- nothing -->"])
 def test_pages_without_content(html):
     assert main_text(html) == ""
