@@ -10,7 +10,8 @@ Regions are kept whole, so a short paragraph or a heading inside an article stay
 
 Elements that never hold content are left out while parsing, by name or by a
 word in their class, id or role: menus, headers and footers of the page,
-sidebars, forms, notices, adverts and reader comments.
+sidebars, forms, notices, adverts and reader comments. A wrapper with such a word
+stays if the page's main element or most of its text is inside.
 """
 
 from __future__ import annotations
@@ -133,6 +134,25 @@ def within(parents: list[int], amounts: list[int]) -> list[int]:
     return total
 
 
+def kept_names(parser: PageLines, lines: list[tuple[str, Line]]) -> set[int]:
+    """0 and the named elements that wrap the page's content: the main element, or most of the text if no region is outside."""
+    sizes, mains, regions = ([0] * len(parser.named) for _ in range(3))
+    for text, line in lines:
+        sizes[line.named] += len(text)
+        regions[line.named] += line.region > 0
+    for i in parser.with_main:
+        mains[i] = 1
+    own_regions, sizes, mains = regions, within(parser.named, sizes), within(parser.named, mains)
+    kept, at = {0}, 0
+    for i in range(1, len(parser.named)):
+        if own_regions[at]:
+            break
+        if parser.named[i] == at and (mains[i] or 2 * sizes[i] > sizes[0]):
+            kept.add(i)
+            at = i
+    return kept
+
+
 def page_lines(html: str) -> tuple[list[tuple[str, Line]], list[int]]:
     """Each line with text, white space as single spaces, and for each part of the page the one around it."""
     parser = PageLines()
@@ -140,7 +160,8 @@ def page_lines(html: str) -> tuple[list[tuple[str, Line]], list[int]]:
     parser.close()
     joined = ((" ".join("".join(x.words).split()), x) for x in parser.lines)
     lines = [x for x in joined if x[0]]
-    return [x for x in lines if not x[1].named], parser.parts
+    kept = kept_names(parser, lines)
+    return [x for x in lines if x[1].named in kept], parser.parts
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:

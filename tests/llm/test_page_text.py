@@ -41,6 +41,16 @@ def test_without_an_article_its_part_of_the_page_is_kept_whole(page):
     assert main_text(page.format(html)) == "\n\n".join(text)
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='layout has-sidebar'><div class=sidebar>Links</div><article>{}</article></div>",
+    "<div id=content-with-menu><main>{}</main></div>",
+    "<div class=has-sidebar><div class=with-menu><article>{}</article><section id=comments><article>Nice!</article></section></div></div>",
+    "<div class=has-sidebar>{}</div>",
+])
+def test_wrappers_named_after_a_menu_stay(around):
+    assert main_text(around.format(ARTICLE)) == TEXT
+
+
 @pytest.mark.parametrize("html", [None, "", "<html></html>", "<nav>Menu</nav>", "<!-- nothing -->"])
 def test_pages_without_content(html):
     assert main_text(html) == ""
