@@ -13,6 +13,7 @@ from forgetrail.llm.decontaminate import find_leaks
 from forgetrail.llm.near_duplicates import near_duplicates
 from forgetrail.llm.quality_rules import judge_lines
 from forgetrail.llm.repeated_passages import remaining_text, repeated_spans
+from forgetrail.llm.small import broadcast_if_small
 from forgetrail.llm.source_mix import mix_sources
 from forgetrail.sinks.intermediate import stored
 from forgetrail.llm.text import words
@@ -30,23 +31,36 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _with_text(judge_lines(docs).filter("kept"), "clean_text", docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``__key``: the id, or for documents without one a number above usual ids that follows from the text."""
+    return docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    first = near_duplicates(docs).filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id. Of several rows with this id, one stays."""
+    keyed = _keyed(docs)
+    first = near_duplicates(keyed, key="__key").filter(F.col("__key") == F.col("component_id"))
+    first = stored(first.groupBy("__key").agg(F.count("*").alias("rows")))
+    once = keyed.join(first.filter("rows = 1"), "__key", "left_semi").select(*docs.columns)
+    several = keyed.join(broadcast_if_small(first.filter("rows > 1").select("__key")), "__key", "left_semi")
+    row = F.struct(*docs.columns)
+    one = several.groupBy("__key").agg(F.min_by(row, F.xxhash64(row)).alias("row"))
+    return once.union(one.select("row.*"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of passages of about 40 words or more; a document with no word left goes."""
-    spans = repeated_spans(docs, length=PASSAGE_BYTES).select("doc_id", F.col("text").alias("whole"), "spans")
-    rest = spans.select("doc_id", remaining_text(F.col("whole"), F.col("spans")).alias("rest")).filter(F.size(words(F.col("rest"))) > 0)
-    return _with_text(docs.drop("text").join(rest, "doc_id"), "rest", docs.columns)
+    """Cut later copies of passages of about 40 words or more; a document with no word left goes. Expects one row per document."""
+    keyed = _keyed(docs)
+    spans = repeated_spans(keyed, length=PASSAGE_BYTES, key="__key").select("__key", F.col("text").alias("whole"), "spans")
+    rest = spans.select("__key", remaining_text(F.col("whole"), F.col("spans")).alias("rest")).filter(F.size(words(F.col("rest"))) > 0)
+    return _with_text(keyed.drop("text").join(rest, "__key"), "rest", docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark question."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    return keyed.join(find_leaks(keyed, benchmark, key="__key").select(F.col("doc_id").alias("__key")).distinct(), "__key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_stages_in_order(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert mixed.columns == [*docs.columns, "copies"]
     assert {r["doc_id"] for r in mixed.collect()} <= kept[3]
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    rng = random.Random(7)
+    a, b, c, question = (" ".join("".join(rng.choice("aeioubdgklmnrst") for _ in range(6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a, "en", "s", len(a))] * 5 + [(2, b, "en", "s", len(b)), (None, c, "en", "s", len(c)), (None, a, "en", "s", len(a)), (None, question, "en", "s", len(question))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == [(0, c), (1, a), (2, b)]
