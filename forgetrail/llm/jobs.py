@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgetrail.llm import decontaminate, html_text, language_id, near_duplicates, quality_ranker, quality_rules, repeated_passages, source_mix, text_model, url_filter
+from forgetrail.llm import decontaminate, exact_search, html_text, language_id, near_duplicates, quality_ranker, quality_rules, repeated_passages, source_mix, text_model, url_filter
 from forgetrail.llm.text import words
 
 
@@ -99,3 +99,9 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _part("doc_id", 10) == 0
     scored = text_model.score_texts(_table(spark, root, "documents"), learn_from=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner products."""
+    vectors = _table(spark, root, "embeddings")
+    return exact_search.highest_products(vectors.filter("vec_id % 100 = 0"), vectors)
