@@ -37,7 +37,7 @@ from forgetrail.sinks.intermediate import stored
 
 LENGTH = 400
 MAX_TOGETHER = 2000
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 _random = np.random.default_rng(400)
 BYTE_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,11 +105,11 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     Ranks of strings twice as long come from pairs of ranks, as in building a suffix array by doubling.
     """
     after = lambda r, k: np.concatenate([r[k:], np.zeros(min(k, len(r)), r.dtype)])
-    rank, known = data.astype(np.int64) + 1, 1
+    rank, known = data.astype(np.int32) + 1, 1
     while known < length:
         step = min(known, length - known)
-        pair = rank * (int(rank.max()) + 1) + after(rank, step)
-        rank, known = np.unique(pair, return_inverse=True)[1] + 1, known + step
+        pair = rank * np.int64(rank.max() + 1) + after(rank, step)
+        rank, known = np.unique(pair, return_inverse=True)[1].astype(np.int32) + 1, known + step
     return rank
 
 
