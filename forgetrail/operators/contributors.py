@@ -44,12 +44,12 @@ def repo_registry(events: DataFrame) -> DataFrame:
     )
 
 
-def first_contributions(events: DataFrame, types: Sequence[str] = CONTRIBUTION_TYPES) -> DataFrame:
-    """Earliest time each user contributed to each repository."""
+def first_contributions(events: DataFrame, types: Sequence[str] = CONTRIBUTION_TYPES, by: Sequence[str] = ()) -> DataFrame:
+    """Earliest time each user contributed to each repository, overall or for each value of the columns ``by``."""
     ev = events.filter(
         F.col("type").isin(*types) & F.col("repository").isNotNull() & F.col("actor").isNotNull() & F.col("created_at").isNotNull()
     )
-    return ev.groupBy("repository", "actor").agg(F.min("created_at").alias("first_at"))
+    return ev.groupBy("repository", "actor", *by).agg(F.min("created_at").alias("first_at"))
 
 
 def _growth_bucket(first_at, created_at):

@@ -7,7 +7,7 @@ graphs are ordered part files that concatenate into the document.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgetrail.operators import graphs as graph_ops
@@ -138,30 +138,31 @@ def export_contribution_graph(spark: SparkSession, root: str, out: str) -> None:
     writers.write_gexf(nodes, edges, f"{out}/gexf", directed=False, node_kind="kind")
 
 
-def _month_end_state(edges, anchor: str):
-    """Edges and nodes with the month window they first appear in (each month-end state is a time slice)."""
-    e = edges.filter(F.col("start") >= F.lit(anchor).cast("timestamp"))
-    e = e.withColumn("window_index", graph_ops.month_index(F.col("start"), anchor)).withColumn("start", graph_ops.month_bound(F.col("window_index") + 1, anchor))
-    ends = e.select(F.col("src").alias("id"), "start").unionByName(e.select(F.col("dst").alias("id"), "start"))
-    return e, ends.groupBy("id").agg(F.min("start").alias("start"))
+def _write_month_ends(edges: DataFrame, sizes: DataFrame, out: str, anchor: str, directed: bool, kinds: dict[str, str] | None = None) -> None:
+    """The sizes of a graph at each month end, and a GEXF document of each under ``out/gexf/window_index=N``."""
+    writers.write_table(sizes, f"{out}/sizes")
+    months = sizes.sparkSession.read.parquet(f"{out}/sizes").select("window_index")
+    dated = edges.filter(F.col("start") >= F.lit(anchor).cast("timestamp")).withColumn("window_index", graph_ops.month_index(F.col("start"), anchor))
+    nodes, known = graph_ops.growing_graph(dated, months.agg(F.coalesce(F.max("window_index"), F.lit(-1))).first()[0], kinds)
+    writers.write_gexf_series(nodes, known, months, f"{out}/gexf", directed, "kind" if kinds else None)
 
 
-def export_monthly_contribution_snapshots(spark: SparkSession, root: str, out: str,
-                                          anchor: str = graph_ops.DEFAULT_ANCHOR) -> None:
-    """Month-end contribution-graph states as one dynamic GEXF: each edge starts at the end of its first month."""
+def export_monthly_contribution_snapshots(spark: SparkSession, root: str, out: str, anchor: str = graph_ops.DEFAULT_ANCHOR) -> None:
+    """Sizes and a GEXF document of the contribution graph at each month end."""
     first = activity.first_contributions(spark, root)
-    e, nodes = _month_end_state(graph_ops.contribution_graph(first), anchor)
-    nodes = nodes.withColumn("kind", F.when(F.col("id").startswith("u:"), "user").otherwise("repository"))
-    writers.write_gexf(nodes, e.select("src", "dst", "start"), f"{out}/gexf", directed=False, node_kind="kind")
-    writers.write_table(graph_ops.monthly_contribution_snapshots(first, anchor), f"{out}/sizes")
+    sizes = graph_ops.monthly_contribution_snapshots(first, anchor)
+    _write_month_ends(graph_ops.contribution_graph(first), sizes, out, anchor, False, graph_ops.CONTRIBUTION_NODE_KINDS)
 
 
 def export_monthly_follow_snapshots(spark: SparkSession, root: str, out: str, anchor: str = graph_ops.DEFAULT_ANCHOR) -> None:
-    """Month-end follow-graph states as one directed dynamic GEXF."""
+    """Sizes and a directed GEXF document of the follow graph at each month end."""
     edges = graph_ops.follow_graph(events(spark, root, "FollowEvent"))
-    e, nodes = _month_end_state(edges.select("src", "dst", "start"), anchor)
-    writers.write_gexf(nodes, e.select("src", "dst", "start").distinct(), f"{out}/gexf", directed=True)
-    writers.write_table(graph_ops.monthly_follow_snapshots(edges, anchor), f"{out}/sizes")
+    _write_month_ends(edges, graph_ops.monthly_follow_snapshots(edges, anchor), out, anchor, True)
+
+
+def extend_monthly_graphs(spark: SparkSession, root: str, out: str) -> None:
+    """Go on with the contribution graph at ``out`` from its last finished month; run again when new months have arrived."""
+    graphs.monthly_graph_runs(spark, root, out)
 
 
 def export_archive_load_audit(spark: SparkSession, root: str, out: str) -> None:
@@ -193,6 +194,7 @@ EXPORTS = {
     "contribution_graph": export_contribution_graph,
     "monthly_contribution_snapshots": export_monthly_contribution_snapshots,
     "monthly_follow_snapshots": export_monthly_follow_snapshots,
+    "monthly_graph_runs": extend_monthly_graphs,
 }
 
 

@@ -110,12 +110,14 @@ def _attr(name: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f' {name}="'), xml_escape(value.cast("string")), F.lit('"'))).otherwise(F.lit(""))
 
 
-def gexf_lines(nodes: DataFrame, edges: DataFrame, directed: bool, node_kind: str | None = None) -> DataFrame:
-    """GEXF 1.2 document lines ``(section, sort_key, line)`` for a dynamic graph.
+def gexf_lines(nodes: DataFrame, edges: DataFrame, directed: bool, node_kind: str | None = None, documents: DataFrame | None = None) -> DataFrame:
+    """GEXF 1.2 document lines ``(section, sort_key, line)`` for a dynamic graph, or for one graph per row of ``documents``.
 
     ``nodes`` has ``id`` (and optionally ``start`` and a kind column); ``edges``
-    has ``src``, ``dst`` and ``start``. Times are written as ISO text.
+    has ``src``, ``dst`` and ``start``. Times are written as ISO text. The column
+    of ``documents`` tells which one a node, an edge and a line belong to.
     """
+    of = documents.columns if documents is not None else []
     kind = "directed" if directed else "undirected"
     header = [
         '<?xml version="1.0" encoding="UTF-8"?>',
@@ -132,18 +134,17 @@ def gexf_lines(nodes: DataFrame, edges: DataFrame, directed: bool, node_kind: st
     if node_kind:
         body = F.concat(F.lit('><attvalues><attvalue for="kind" value="'), xml_escape(F.col(node_kind)), F.lit('"/></attvalues></node>'))
     node_lines = nodes.select(
-        F.lit(1).alias("section"), F.col("id").alias("sort_key"),
+        *of, F.lit(1).alias("section"), F.col("id").alias("sort_key"),
         F.concat(F.lit("<node"), _attr("id", F.col("id")), _attr("label", F.col("id")), _attr("start", _iso(start)), body).alias("line"),
     )
     edge_lines = edges.select(
-        F.lit(3).alias("section"), F.concat_ws("\u0001", "src", "dst", F.coalesce(_iso(F.col("start")), F.lit(""))).alias("sort_key"),
+        *of, F.lit(3).alias("section"), F.concat_ws("\u0001", "src", "dst", F.coalesce(_iso(F.col("start")), F.lit(""))).alias("sort_key"),
         F.concat(F.lit("<edge"), _attr("source", F.col("src")), _attr("target", F.col("dst")), _attr("start", _iso(F.col("start"))), F.lit("/>")).alias("line"),
     )
-    fixed = edges.sparkSession.createDataFrame(
-        [(0, f"{i:04d}", s) for i, s in enumerate(header)] + [(2, f"{i:04d}", s) for i, s in enumerate(middle)]
-        + [(4, f"{i:04d}", s) for i, s in enumerate(footer)],
-        "section int, sort_key string, line string",
-    )
+    frame = [F.struct(F.lit(section).alias("section"), F.lit(f"{i:04d}").alias("sort_key"), F.lit(line).alias("line"))
+             for section, lines in ((0, header), (2, middle), (4, footer)) for i, line in enumerate(lines)]
+    each = documents if documents is not None else edges.sparkSession.range(1).select()
+    fixed = each.select(*of, F.inline(F.array(*frame)))
     return fixed.unionByName(node_lines).unionByName(edge_lines)
 
 
@@ -151,3 +152,14 @@ def write_gexf(nodes: DataFrame, edges: DataFrame, path: str, directed: bool, no
     """Write a GEXF document as globally ordered text parts; concatenated in name order they form one file."""
     lines = gexf_lines(nodes, edges, directed, node_kind)
     lines.orderBy("section", "sort_key").select("line").write.mode("errorifexists").text(path)
+
+
+def ordered_documents(lines: DataFrame, document: str) -> DataFrame:
+    """Lines of many documents in order: written by ``document``, the parts of each folder concatenate in name order."""
+    return lines.orderBy(document, "section", "sort_key").select(document, F.col("line").alias("value"))
+
+
+def write_gexf_series(nodes: DataFrame, edges: DataFrame, documents: DataFrame, path: str, directed: bool, node_kind: str | None = None) -> None:
+    """Write one complete GEXF document per row of ``documents``, all at once, each in its own folder under ``path``."""
+    lines = gexf_lines(nodes, edges, directed, node_kind, documents)
+    ordered_documents(lines, documents.columns[0]).write.mode("errorifexists").partitionBy(*documents.columns).text(path)

@@ -5,8 +5,8 @@ in the query's checkpoint, so a restarted job resumes after the last
 committed batch. Archive ingest writes through Spark's Parquet file sink,
 whose metadata log makes each batch visible exactly once: files of a batch
 that failed before its commit are never read, so a replay neither loses nor
-doubles rows and nothing has to be deleted. First contributions are appended
-as per-batch minimums, which a replayed batch cannot change.
+doubles rows and nothing has to be deleted. First contributions are merged into
+a table in buckets, of which a batch replaces those that it touches.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgetrail.operators.canonical import resolve_events, with_partition_columns
 from forgetrail.operators.contributors import first_contributions
+from forgetrail.sinks.parts import PartTable
 from forgetrail.sources.archive import decode_archive_files, file_hour
 
 
@@ -85,47 +86,36 @@ def archive_event_stream(spark: SparkSession, landing: str, schema, max_files_pe
     return reader.parquet(landing)
 
 
-CONTRIBUTION_STATE = "repository string, actor string, first_at timestamp, batch_id long"
+CONTRIBUTION_STATE = "repository string, actor string, first_at timestamp"
+STATE_BUCKETS = 64
 
 
-def write_contribution_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """First contributions of one batch, added to the state table in a folder of that batch.
+def upsert_contributions(batch: DataFrame, batch_id: int, state: str, buckets: int = STATE_BUCKETS) -> None:
+    """Merge the first contributions of one batch into the state table, once per batch.
 
-    ``min`` is commutative and idempotent, so repeated rows, late rows and a
-    batch written twice after a failure cannot change the merged state.
+    The state lies in buckets by repository and actor. Only buckets that the
+    batch touches are read and written again. ``min`` is commutative and
+    idempotent, so repeated and late rows can't change what is merged.
+    ``buckets`` must stay the same for the life of a state.
     """
-    first_contributions(resolve_events(batch)).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-        "batch_id"
-    ).parquet(f"{state}/deltas")
+    table = PartTable(batch.sparkSession, state, CONTRIBUTION_STATE)
+    if batch_id in table.versions():
+        return
+    bucket = F.pmod(F.xxhash64("repository", "actor"), F.lit(buckets)).cast("int").alias("part")
+    found = first_contributions(resolve_events(batch)).persist()
+    touched = [r["part"] for r in found.select(bucket).distinct().collect()]
+    merged = table.read(touched).unionByName(found).groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
+    table.replace(merged.select("*", bucket).repartition("part"), batch_id)
+    found.unpersist()
 
 
 def start_incremental_first_contributions(events: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the query that appends each batch's first contributions to ``state/deltas``."""
-    writer = events.writeStream.foreachBatch(lambda df, bid: write_contribution_batch(df, bid, state)).option(
-        "checkpointLocation", checkpoint
-    )
+    """Start the query that merges each batch's first contributions into the table at ``state``."""
+    writer = events.writeStream.foreachBatch(lambda df, bid: upsert_contributions(df, bid, state)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _state_rows(spark: SparkSession, state: str, base: str | None) -> DataFrame:
-    """Rows of the compacted ``base`` and of the batches after it; folders of earlier batches are not read."""
-    deltas = spark.read.schema(CONTRIBUTION_STATE).parquet(f"{state}/deltas")
-    if base is None:
-        return deltas
-    compacted = spark.read.schema(CONTRIBUTION_STATE).parquet(base)
-    through = compacted.agg(F.max("batch_id")).first()[0]
-    return compacted.unionByName(deltas.filter(F.col("batch_id") > F.lit(-1 if through is None else through)))
-
-
-def first_contributions_state(spark: SparkSession, state: str, base: str | None = None) -> DataFrame:
-    """The current state: first contributions over all batches, starting from a compacted ``base`` if given."""
-    return _state_rows(spark, state, base).groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
-
-
-def compact_state(spark: SparkSession, state: str, out: str, base: str | None = None) -> None:
-    """Write the merged state as a new table ``out``, to use as the next ``base``; its ``batch_id`` is the last batch merged."""
-    rows = _state_rows(spark, state, base)
-    through = rows.agg(F.max("batch_id")).first()[0]
-    merged = rows.filter(F.col("batch_id") <= F.lit(through)).groupBy("repository", "actor").agg(F.min("first_at").alias("first_at"))
-    merged.withColumn("batch_id", F.lit(through).cast("long")).write.mode("errorifexists").parquet(out)
+def first_contributions_state(spark: SparkSession, state: str) -> DataFrame:
+    """First contributions over all batches so far: one row per repository and actor."""
+    return PartTable(spark, state, CONTRIBUTION_STATE).read()
