@@ -147,3 +147,24 @@ def unlabelled_issues(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct issues with no label record yet: the work list of the label loaders."""
     have = labels.select("issue").filter(F.col("issue").isNotNull())
     return first_issue_events(events).join(have, "issue", "left_anti")
+
+
+def first_responses(events: DataFrame) -> DataFrame:
+    """Per opened issue, the first comment or change by someone other than its opener, and the hours until then.
+
+    ``events`` are distinct issue and issue comment events. An issue is known by
+    its page address, without the part that points at a comment.
+    """
+    ev = events.filter("url is not null and actor is not null and created_at is not null").withColumn("issue_url", F.substring_index("url", "#", 1))
+    opens = (F.col("type") == "IssuesEvent") & F.coalesce(F.col("action") == "opened", F.lit(False))
+    opened = ev.filter(opens).groupBy("issue_url").agg(F.min(F.struct("created_at", "event_id", "repository", "actor")).alias("o")).select(
+        "issue_url", "o.repository", F.col("o.created_at").alias("opened_at"), F.col("o.actor").alias("opened_by")
+    )
+    reactions = ev.filter(~opens).select("issue_url", "created_at", "event_id", "actor", F.when(F.col("type") == "IssuesEvent", "change").otherwise("comment").alias("response"))
+    by_others = reactions.join(opened.drop("repository"), "issue_url").filter("actor != opened_by and created_at >= opened_at")
+    first = by_others.groupBy("issue_url").agg(F.min(F.struct("created_at", "event_id", "actor", "response")).alias("r"))
+    hours = (C.epoch_micros("r.created_at") - C.epoch_micros("opened_at")) / F.lit(3600 * C.MICROS_PER_SECOND)
+    return opened.join(first, "issue_url", "left").select(
+        "issue_url", "repository", "opened_at", "opened_by", F.col("r.created_at").alias("responded_at"), F.col("r.actor").alias("responded_by"),
+        "r.response", hours.alias("hours"),
+    )

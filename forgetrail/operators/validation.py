@@ -7,34 +7,30 @@ from pyspark.sql import functions as F
 
 from forgetrail.operators.canonical import CANONICAL_COLUMNS, resolve_events
 from forgetrail.operators.contributors import CONTRIBUTION_TYPES, repo_registry
-from forgetrail.sources.archive import parse_pieces, split_documents
+from forgetrail.sources.archive import parse_files
 
 REPORT_COLUMNS = ["type", "events", "no_time", "no_actor", "no_repository", "conflicting", "before_creation", "repeated_rows"]
 
 
-def validate_events(raw: DataFrame, events: DataFrame) -> DataFrame:
+def validate_events(rows: DataFrame) -> DataFrame:
     """One row per event type with counts of each data problem; counts are 0, never null.
 
-    ``raw`` is the stored table (for repeated rows), ``events`` its distinct canonical events.
+    ``rows`` are canonical events with copies left in. They are read twice: to
+    count copies while they are removed, and for the creation times of repositories.
     """
-    registry = repo_registry(events).select("repository", F.col("created_at").alias("repo_created_at"))
-    contributions = events.filter(F.col("type").isin(*CONTRIBUTION_TYPES) & F.col("repository").isNotNull())
-    early = contributions.join(registry, "repository").groupBy("type").agg(
-        F.count_if(F.col("repo_created_at") > F.col("created_at")).alias("before_creation")
-    )
-    checks = events.groupBy("type").agg(
+    events = rows.groupBy("type", "event_id", "created_at", "actor", "repository", "conflicts").agg(F.count("*").alias("stored_rows"))
+    created = repo_registry(rows).select(F.col("repository").alias("place"), F.col("created_at").alias("repo_created_at"))
+    # Events without a repository are spread by their id.
+    events = events.withColumn("place", F.coalesce("repository", "event_id")).join(created, "place", "left")
+    early = F.col("type").isin(*CONTRIBUTION_TYPES) & F.col("repository").isNotNull() & (F.col("repo_created_at") > F.col("created_at"))
+    return events.groupBy("type").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("created_at").isNull()).alias("no_time"),
         F.count_if(F.col("actor").isNull() | (F.trim("actor") == "")).alias("no_actor"),
         F.count_if(F.col("repository").isNull() & (F.col("type") != "FollowEvent")).alias("no_repository"),
         F.count_if(F.size("conflicts") > 0).alias("conflicting"),
-    )
-    stored = raw.groupBy("type").agg(F.count(F.lit(1)).alias("stored_rows"))
-    out = checks.join(early, "type", "left").join(stored, "type", "left")
-    return out.select(
-        "type", "events", "no_time", "no_actor", "no_repository", "conflicting",
-        F.coalesce("before_creation", F.lit(0)).cast("long").alias("before_creation"),
-        (F.col("stored_rows") - F.col("events")).cast("long").alias("repeated_rows"),
+        F.count_if(early).alias("before_creation"),
+        (F.sum("stored_rows") - F.count("*")).alias("repeated_rows"),
     )
 
 
@@ -45,7 +41,7 @@ def compare_load(files: DataFrame, stored_events: DataFrame) -> DataFrame:
     ``stored_events`` are distinct canonical events with their ``file_name``.
     """
     fields = F.struct(*CANONICAL_COLUMNS)
-    raw = resolve_events(parse_pieces(split_documents(files)), "is_object").select("event_id", "file_name", "is_object", fields.alias("raw"))
+    raw = resolve_events(parse_files(files), "is_object").select("event_id", "file_name", "is_object", fields.alias("raw"))
     kept = stored_events.select("event_id", F.col("file_name").alias("stored_file"), fields.alias("stored"))
     document, stored = F.coalesce("is_object", F.lit(False)), F.col("stored").isNotNull()
     counts = raw.join(kept, "event_id", "full").groupBy(F.coalesce("file_name", "stored_file").alias("file_name")).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgetrail.operators import canonical
 from forgetrail.operators import contributors as ops
@@ -10,6 +11,7 @@ from forgetrail.operators import developers as dev
 from forgetrail.operators import graphs
 from forgetrail.operators import issues as issue_ops
 from forgetrail.operators import labels as label_ops
+from forgetrail.operators import repositories
 from forgetrail.operators.canonical import CANONICAL_COLUMNS
 from forgetrail.plans.common import events, events_with_copies, table
 
@@ -104,9 +106,8 @@ def time_in_repo(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commit_share(spark: SparkSession, root: str, by_language: bool = False) -> DataFrame:
-    if by_language:
-        return dev.commit_share(events(spark, root, columns=["created_at", "actor", "repository", "push_size", "snapshot"]), by_language=True)
-    return dev.commit_share(events(spark, root, "PushEvent", columns=["actor", "repository", "push_size"]))
+    languages = dev.latest_languages(events_with_copies(spark, root)) if by_language else None
+    return dev.commit_share(events(spark, root, "PushEvent", columns=["actor", "repository", "push_size"]), languages)
 
 
 def discussion_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -153,8 +154,7 @@ def event_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Data problems per event type: missing, empty and conflicting keys, unparseable times, contributions before creation, repeated rows."""
     from forgetrail.operators.validation import validate_events
 
-    raw = table(spark, root, "archive_events")
-    return validate_events(raw, canonical.canonical_events(raw))
+    return validate_events(events_with_copies(spark, root))
 
 
 def ordered_event_page(spark: SparkSession, root: str, offset: int = 0, n: int = 100, event_type: str | None = None) -> DataFrame:
@@ -189,6 +189,20 @@ def contributor_retention(spark: SparkSession, root: str, anchor: str = graphs.D
 
 def repository_developer_averages(spark: SparkSession, root: str) -> DataFrame:
     """Average attributes of each repository's developers beside its stars: input of the star trends."""
-    ev = events(spark, root, columns=["created_at", "actor", "repository", "push_size", "snapshot"])
-    follows = graphs.follow_profile(graphs.follow_graph(events_with_copies(spark, root, "FollowEvent")))
-    return dev.repository_developer_averages(ev, follows)
+    return dev.repository_developer_averages(events_with_copies(spark, root), events(spark, root, "PushEvent", columns=["actor", "repository", "push_size"]))
+
+
+def developer_language_history(spark: SparkSession, root: str) -> DataFrame:
+    """Commits per developer, month and language, by the language each repository had at the time of the push."""
+    columns = ["type", "event_id", "created_at", "actor", "repository", "push_size"]
+    return dev.language_history(events_with_copies(spark, root).select(*columns, F.col("snapshot.language").alias("language")).distinct())
+
+
+def repository_core_developers(spark: SparkSession, root: str) -> DataFrame:
+    """Whom each repository depends on: the fewest developers with half of its commits."""
+    return repositories.repository_core_developers(events(spark, root, "PushEvent", columns=["actor", "repository", "push_size"]))
+
+
+def issue_first_response(spark: SparkSession, root: str) -> DataFrame:
+    """How long each issue waits until someone other than its opener reacts."""
+    return issue_ops.first_responses(events(spark, root, "IssuesEvent", "IssueCommentEvent", columns=["url", "actor", "created_at", "repository", "action"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgetrail.operators import contributors
+from forgetrail.operators import contributors, developers, repositories
 from forgetrail.operators import enrich as ops
 from forgetrail.operators import issues as issue_ops
 from forgetrail.operators import labels as label_ops
@@ -40,8 +40,11 @@ def issue_labels_from_api(spark: SparkSession, root: str) -> DataFrame:
     return label_ops.issue_labels_from_api(_responses(spark, root))
 
 
-def issue_labels_from_pages(spark: SparkSession, root: str) -> DataFrame:
-    unlabelled = issue_ops.unlabelled_issues(events_with_copies(spark, root, "IssuesEvent"), table(spark, root, "issue_labels"))
+def issue_labels_from_pages(spark: SparkSession, root: str, store: DataFrame | None = None) -> DataFrame:
+    """Label records from the pages of issues that have none, neither in the stored table nor in a further ``store``."""
+    have = table(spark, root, "issue_labels").select("issue")
+    have = have if store is None else have.union(store.select("issue"))
+    unlabelled = issue_ops.unlabelled_issues(events_with_copies(spark, root, "IssuesEvent"), have)
     return label_ops.issue_labels_from_pages(unlabelled, page_ops.page_labels(_parsed_pages(spark, root)))
 
 
@@ -49,9 +52,10 @@ def issue_label_rows(spark: SparkSession, root: str) -> DataFrame:
     return label_ops.issue_label_rows(table(spark, root, "issue_labels"))
 
 
-def label_store_merge(spark: SparkSession, root: str) -> DataFrame:
+def label_store_merge(spark: SparkSession, root: str, store: DataFrame | None = None) -> DataFrame:
+    """The records of a label store (the stored table by default), and new ones from responses and pages for issues without any."""
     ev = events_with_copies(spark, root, "IssuesEvent")
-    stored = table(spark, root, "issue_labels")
+    stored = table(spark, root, "issue_labels") if store is None else store
     api = label_ops.issue_labels_from_api(_responses(spark, root))
     pages = label_ops.issue_labels_from_pages(issue_ops.unlabelled_issues(ev, stored), page_ops.page_labels(_parsed_pages(spark, root)))
     return label_ops.label_store_merge(ev, stored, api, pages)
@@ -120,3 +124,15 @@ def star_smooth_trend(spark: SparkSession, root: str, points: int = 50, span: fl
 def repo_rename_map(spark: SparkSession, root: str) -> DataFrame:
     """Current owner/name of every repository key in the archive, so event tables can follow renames."""
     return ops.repo_rename_map(events_with_copies(spark, root), _responses(spark, root))
+
+
+def renamed_repository_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per repository over all names it has had, so that a renamed project isn't split."""
+    ev = events(spark, root, columns=["created_at", "actor", "repository", "push_size"])
+    return repositories.renamed_repository_totals(ev, _responses(spark, root))
+
+
+def developer_repository_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Each developer within each repository: time spent, commits and their share, comments and code quality."""
+    ev = events(spark, root, "PushEvent", *developers.COMMENT_TYPES, columns=["created_at", "actor", "repository", "push_size"])
+    return developers.repository_attributes(ev, developer_code_quality(spark, root))

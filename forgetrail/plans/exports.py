@@ -17,6 +17,7 @@ from forgetrail.plans import activity, archive, enrichment, extracts, graphs, is
 from forgetrail.plans.common import events, table
 from forgetrail.sinks import writers
 from forgetrail.sources.archive import write_canonical
+from forgetrail.sources.tables import read_source
 
 
 def export_canonical_events(spark: SparkSession, root: str, out: str) -> None:
@@ -110,14 +111,17 @@ def export_issue_enrichment(spark: SparkSession, root: str, out: str) -> None:
     writers.write_table(enrichment.issue_enrichment_merge(spark, root), out)
 
 
-def export_label_store(spark: SparkSession, root: str, out: str, version: int) -> None:
-    """The merged label store as a new table version under ``out/version=N``."""
-    writers.write_table(enrichment.label_store_merge(spark, root), f"{out}/version={version}")
+def extend_label_store(spark: SparkSession, root: str, store: str) -> None:
+    """Start a label store from the stored records, or add a record for each issue that it lacks; a second run adds nothing."""
+    known = read_source(spark, store, required=False)
+    merged = enrichment.label_store_merge(spark, root, known)
+    (merged if known is None else merged.filter("source != 'stored'")).write.mode("append").parquet(store)
 
 
 def append_page_labels(spark: SparkSession, root: str, store: str) -> None:
-    """Append label records scraped from pages to a label store table."""
-    enrichment.issue_labels_from_pages(spark, root).write.mode("append").parquet(store)
+    """Append label records scraped from pages to a label store, for issues that it lacks; a second run adds nothing."""
+    known = read_source(spark, store, required=False)
+    enrichment.issue_labels_from_pages(spark, root, known).write.mode("append").parquet(store)
 
 
 def export_follow_graph(spark: SparkSession, root: str, out: str) -> None:
@@ -178,6 +182,8 @@ EXPORTS = {
     "issue_lifecycle_enriched": export_issue_lifecycles_enriched,
     "push_log": export_push_log,
     "stargazer_series": export_stargazer_series,
+    "label_store_merge": extend_label_store,
+    "issue_labels_from_pages": append_page_labels,
     "issue_label_rows": export_issue_label_rows,
     "tracked_events_import": export_tracked_collections,
     "contributor_growth": export_contributor_growth,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgetrail.functions.columns import parse_time
 from forgetrail.sources.tables import use_utc
 
 TRACKED_SCHEMA = "repository_owner string, repository_url string, repository_name string"
@@ -21,17 +22,19 @@ def read_tracked_repos(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, sep=";", header=True, schema=TRACKED_SCHEMA, enforceSchema=True)
 
 
-def read_extract(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, kind: str, parse_dates: bool = False) -> DataFrame:
     """A flat ``,`` extract of one event kind: every column a string, empty as null, malformed rows dropped.
 
+    With ``parse_dates`` ``created_at`` is a timestamp, null where it is no date.
+
     Column names written with dots (``actor.login``) are renamed with underscores,
     and columns the file lacks are added as null, so every kind has the same layout.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    df = spark.read.csv(path, header=True, escape='"', mode="DROPMALFORMED", inferSchema=False)
+    df = spark.read.option("columnPruning", "false").csv(path, header=True, escape='"', mode="DROPMALFORMED", inferSchema=False)
     df = df.toDF(*[c.replace(".", "_") for c in df.columns])
     cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in EXTRACT_COLUMNS if c != "extract"]
-    return df.select(F.lit(kind).alias("extract"), *cols)
+    rows = df.select(F.lit(kind).alias("extract"), *cols)
+    return rows.withColumn("created_at", parse_time("created_at")) if parse_dates else rows
 
 
 def read_export(spark: SparkSession, path: str, schema: str, sep: str = ";") -> DataFrame:
@@ -40,8 +43,11 @@ def read_export(spark: SparkSession, path: str, schema: str, sep: str = ";") ->
     return spark.read.csv(path, sep=sep, header=True, schema=schema, nullValue="None", quote='"', escape="\\")
 
 
-def read_keyed_json(spark: SparkSession, path: str, value_schema: str) -> DataFrame:
-    """A ``{key: value}`` JSON document (or one object per line) as ``(key, value)`` rows; empty values skipped."""
-    docs = spark.read.text(path, wholetext=True)
+def read_keyed_json(spark: SparkSession, path: str, value_schema: str, whole_file: bool = False) -> DataFrame:
+    """``{key: value}`` JSON objects, one per line, as ``(key, value)`` rows; empty values skipped.
+
+    With ``whole_file`` each file is one object, which may span lines.
+    """
+    docs = spark.read.text(path, wholetext=whole_file)
     m = F.from_json(F.col("value"), f"map<string, {value_schema}>")
     return docs.select(F.explode(m).alias("key", "value")).filter(F.col("value").isNotNull())

@@ -37,6 +37,17 @@ def test_repeated_keys_are_an_event_and_a_cut_off_document_is_not(spark):
     assert raw.count() == 1 and [r["position"] for r in bad.collect()] == [1]
 
 
+def test_what_follows_a_document_makes_its_piece_corrupt(spark):
+    # Made-up archive text: each piece looks like a document at first.
+    odd = ['{"type":"A"} xyz', '{"type":"A"}}', "{'type':'A'}", '{"type":"A"}]{"type":"B"}', '{"type":"A"},{"type":"B"}', "12", "[{}]"]
+    raw, bad = decode(spark, [(f"2013-01-01-{i}.json.gz", text) for i, text in enumerate(odd)] + [("2013-01-01-9.json.gz", "{}")])
+    assert [r["file_name"] for r in raw.collect()] == ["2013-01-01-9.json.gz"]
+    texts: dict = {}
+    for r in bad.orderBy("file_name", "position").collect():
+        texts.setdefault(r["file_name"], []).append(r["text"])
+    assert ["".join(t) for _, t in sorted(texts.items())] == odd
+
+
 def test_one_per_line_multiline_and_blank_pieces(spark):
     text = '{"type":"A",\n "actor":{"login":"z"}}\n\n  {"type":"B"}\n'
     raw, bad = decode(spark, [("2013-01-01-10.json.gz", text)])

@@ -20,6 +20,16 @@ def test_all_exports_write(spark, data_root, tmp_path):
     assert header.startswith('"repository_owner";"repository_url"')
 
 
+def test_label_stores_grow_once(spark, data_root, tmp_path):
+    root = str(data_root / "sf0.01")
+    for extend in (exports.extend_label_store, exports.append_page_labels):
+        store, sizes = str(tmp_path / extend.__name__), []
+        for _ in range(2):
+            extend(spark, root, store)
+            sizes.append(spark.read.parquet(store).count())
+        assert sizes[0] == sizes[1] > 0
+
+
 def test_label_store_merge_is_idempotent(spark, data_root, tmp_path):
     from forgetrail.operators import labels
     from forgetrail.plans import enrichment

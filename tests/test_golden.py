@@ -235,14 +235,13 @@ def test_validation_report_counts(spark):
     from forgetrail.operators.validation import validate_events
 
     # Made-up stored rows: three push rows (one a repeat) and one create.
-    raw = spark.createDataFrame([("PushEvent",), ("PushEvent",), ("PushEvent",), ("CreateEvent",)], "type string")
     events = spark.createDataFrame(
         [("c", "CreateEvent", ts("2013-01-05T00:00:00"), "own", "o/r", "repository", []),
          ("p1", "PushEvent", ts("2013-01-01T00:00:00"), " ", "o/r", None, []),
          ("p2", "PushEvent", ts("2013-01-10T00:00:00"), "ann", "o/r", None, ["actor"])],
         "event_id string, type string, created_at timestamp, actor string, repository string, object string, conflicts array<string>",
     )
-    out = {r["type"]: r.asDict() for r in validate_events(raw, events).collect()}
+    out = {r["type"]: r.asDict() for r in validate_events(events.union(events.filter("event_id = 'p1'"))).collect()}
     assert out["PushEvent"] == {"type": "PushEvent", "events": 2, "no_time": 0, "no_actor": 1, "no_repository": 0,
                                 "conflicting": 1, "before_creation": 1, "repeated_rows": 1}
     assert out["CreateEvent"]["before_creation"] == 0 and out["CreateEvent"]["repeated_rows"] == 0

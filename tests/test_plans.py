@@ -39,3 +39,9 @@ def test_scan_reads_only_needed_columns(spark, sf001, capsys):
     read_schema = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
     assert "description" not in read_schema
     assert "payload:struct<actor:string>" in read_schema
+
+
+@pytest.mark.parametrize("job", [activity.event_validation_report, activity.commit_share_by_language])
+def test_archive_is_read_twice_at_most(spark, sf001, capsys, job):
+    text = plan_text(job(spark, sf001), capsys)
+    assert text.count("archive_events.parquet]") <= 2
