@@ -8,6 +8,9 @@ pairs that share enough windows, the values behind the placeholders must
 correspond throughout an occurrence of the question: if it says "3 ... 3" and the document
 "5 ... 7", the windows that disagree with the prevailing correspondence don't
 count.
+
+Items with few telling windows, such as "12 * 3 + 4 = ?" or "Define mitosis", would
+match too much as templates. They are found word by word, numbers included.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from forgetrail.llm.text import bind
 
 WINDOW = 5
 MIN_LITERALS = 2
+MIN_WINDOWS = 3
 
 UNITS = (
     "mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg gram grams lb lbs pound pounds ounce ounces ton tons "
@@ -77,11 +81,11 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{MARKS}]+"), "")
 
 
-def windows(of: Column) -> Column:
-    """Hashes of all runs of five tokens, in order; none if there are fewer."""
+def windows(of: Column, size: int = WINDOW) -> Column:
+    """Hashes of all runs of ``size`` tokens, in order; none if there are fewer."""
     def hashes(t: Column) -> Column:
-        window = lambda i: F.xxhash64(*[F.get(t, i + k) for k in range(WINDOW)])
-        return F.when(F.size(t) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(t) - WINDOW), window))
+        window = lambda i: F.xxhash64(*[F.get(t, i + k) for k in range(size)])
+        return F.when(F.size(t) >= size, F.transform(F.sequence(F.lit(0), F.size(t) - size), window))
 
     return bind(of, hashes)
 
@@ -109,17 +113,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_contained: float = 0.8
     """Pairs ``(doc_id, item_id, n_windows, contained)`` where a document contains most of a benchmark item.
 
     ``contained`` is the share of the item's ``n_windows`` distinct windows (those
-    with at least two literal words) found in the document. Null texts and items
-    of fewer than five words match nothing. Rows with the same key count as one
-    document; other columns are ignored. How many documents share a passage
+    with at least two literal words) found in the document. Items with fewer than
+    three of these, or less than half of their windows, are found only word by
+    word, see ``find_verbatim``. Null texts and texts without words match nothing.
+    Rows with the same key count as one document; other columns are ignored. How many documents share a passage
     doesn't matter: each document meets the windows of an item by itself.
     """
-    item = valued_windows(benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("text")))
-    of_window = Window.partitionBy("item_id", "window")
+    asked = benchmark.select(F.col(item_key).alias("item_id"), F.col(item_text).alias("text"))
+    of_item, of_window = Window.partitionBy("item_id"), Window.partitionBy("item_id", "window")
+    item = valued_windows(asked).withColumn("every", F.size(F.collect_set("window").over(of_item)))
     item = item.withColumn("n_values", F.max(F.size(F.array_compact("values"))).over(of_window)).filter(F.col("n_values") <= WINDOW - MIN_LITERALS)
-    item = item.select("item_id", "window", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values")).distinct()
-    item = item.withColumn("reach", F.max("item_at").over(Window.partitionBy("item_id")) + WINDOW)
-    item = broadcast_if_small(item.withColumn("n_windows", F.size(F.collect_set("window").over(Window.partitionBy("item_id")))))
+    item = item.select("item_id", "window", "hash", F.col("at").alias("item_at"), F.col("values").alias("item_values"), "every").distinct()
+    item = item.withColumn("reach", F.max("item_at").over(of_item) + WINDOW).withColumn("n_windows", F.size(F.collect_set("window").over(of_item)))
+    item = broadcast_if_small(item.filter((F.col("n_windows") >= MIN_WINDOWS) & (2 * F.col("n_windows") >= F.col("every"))).drop("every"))
 
     texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).filter(F.col("text").isNotNull())
     enough = F.col("contained") >= min_contained
@@ -133,7 +139,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_contained: float = 0.8
         .filter(enough)
     )
     pairs = stored(pairs)
-    return _with_values_agreeing(texts, item, pairs).filter(enough)
+    verbatim = find_verbatim(texts, asked.join(item.select("item_id").distinct(), "item_id", "left_anti"))
+    return _with_values_agreeing(texts, item, pairs).filter(enough).union(verbatim)
+
+
+def find_verbatim(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs ``(doc_id, item_id, n_windows, contained)`` where a document has all words and numbers of an item in a row.
+
+    Punctuation and case don't matter. Items of one or two words are found only
+    in documents that have no other words. Runs of up to five words are looked
+    up; documents are only split into runs of lengths that items need.
+    """
+    words = lambda text: tokens(F.lower(F.regexp_replace(text, f"[{MARKS}]", " ")))
+    length = F.least(F.size("words"), F.lit(WINDOW))
+    items = items.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0).withColumn("length", length)
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect())
+    if not lengths:
+        return texts.sparkSession.createDataFrame([], texts.select("doc_id").schema.add(items.schema["item_id"]).add("n_windows", "integer").add("contained", "double"))
+
+    def runs(n: int) -> Column:
+        alone = F.size("words") == n if n < 3 else F.lit(True)
+        return F.when(alone, F.coalesce(windows(F.col("words"), n), F.array().cast("array<bigint>"))).otherwise(F.array().cast("array<bigint>"))
+
+    own = F.coalesce(*[F.when(F.col("length") == n, F.array_distinct(windows(F.col("words"), n))) for n in lengths])
+    wanted = items.select("item_id", own.alias("runs")).select("item_id", F.size("runs").alias("n_windows"), F.explode("runs").alias("run"))
+    found = texts.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.explode(F.array_distinct(F.flatten(F.array(*map(runs, lengths))))).alias("run"))
+    both = found.join(broadcast_if_small(wanted), "run").groupBy("doc_id", "item_id", "n_windows").agg(F.count_distinct("run").alias("n"))
+    return both.filter("n = n_windows").select("doc_id", "item_id", "n_windows", F.lit(1.0).alias("contained"))
 
 
 def _places(text: Column, offset: Column, reach: Column) -> Column:

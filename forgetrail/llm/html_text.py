@@ -4,19 +4,23 @@ A streaming parser turns a page into lines, one per block element. Each line
 has a ratio of characters to tags. Smoothed with a Gaussian over neighbouring
 lines, high ratios cluster where the content is: lines above the threshold (the
 mean of the smoothed ratios) vote, by length, for the region that holds them,
-which is the innermost article or main element. On pages without these it is
+which is the outermost article or main element. On pages without these it is
 the innermost part of the body that holds nearly all of the content lines.
 Regions are kept whole, so a short paragraph or a heading inside an article stays.
+A short article without votes stays as well, unless it consists of links.
 
 Elements that never hold content are left out while parsing, by name or by a
 word in their class, id or role: menus, headers and footers of the page,
 sidebars, forms, notices, adverts and reader comments. A wrapper with such a word
-stays if the page's main element or most of its text is inside.
+stays if the page's main element or most of its text is inside. So does a part of
+an article named after a tool, such as a search, if its ratio of characters to
+tags is at least a quarter of the page's.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -33,6 +37,7 @@ BLOCKS = frozenset(
 REGIONS = frozenset(["article", "main"])
 PARTS = frozenset(["body", "div", "section", "td"])
 NEARLY_ALL = 0.8
+PROSE = 0.25
 LEFT_OUT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
@@ -41,6 +46,8 @@ LEFT_OUT_NAMES = re.compile(
     r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE
 )
+# Of these words, those that may also tell what a part of an article is about.
+TOOL_NAMES = re.compile(r"(?:^|[\s_-])(?:login|menu|navigation|notice|promo\w*|search|social|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 # An open element of these names ends where the next of the same kind starts.
 CLOSED_BY_NEXT = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -55,6 +62,7 @@ class Line:
     named: int = 0
     words: list[str] = field(default_factory=list)
     tags: int = 0
+    linked: int = 0
 
 
 class PageLines(HTMLParser):
@@ -71,6 +79,8 @@ class PageLines(HTMLParser):
         self.regions = 0
         self.parts, self.named = [0], [0]
         self.with_main: set[int] = set()
+        self.tools: set[int] = set()
+        self.in_link = False
 
     @property
     def state(self) -> tuple[bool, int, int, int]:
@@ -92,9 +102,12 @@ class PageLines(HTMLParser):
             if starts_named:
                 self.named.append(named)
                 named = len(self.named) - 1
+                if region and not LEFT_OUT_NAMES.search(TOOL_NAMES.sub(" ", names)):
+                    self.tools.add(named)
             if tag in REGIONS and not left_out:
-                self.regions += 1
-                region = self.regions
+                if not region:
+                    self.regions += 1
+                    region = self.regions
                 if tag == "main":
                     self.with_main.add(named)
             if tag in PARTS and not left_out:
@@ -103,6 +116,7 @@ class PageLines(HTMLParser):
             self.open.append((tag, left_out, region, part, named))
             if starts_named and tag not in BLOCKS:
                 self.new_line()
+        self.in_link = tag == "a" or (self.in_link and tag not in BLOCKS)
         if tag in BLOCKS:
             self.new_line()
         elif tag == "br":
@@ -110,6 +124,7 @@ class PageLines(HTMLParser):
         self.lines[-1].tags += 1
 
     def handle_endtag(self, tag: str) -> None:
+        self.in_link = self.in_link and tag != "a"
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 named = self.state[3]
@@ -124,6 +139,7 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.state[0]:
             self.lines[-1].words.append(data)
+            self.lines[-1].linked += len(data) * self.in_link
 
 
 def within(parents: list[int], amounts: list[int]) -> list[int]:
@@ -150,6 +166,13 @@ def kept_names(parser: PageLines, lines: list[tuple[str, Line]]) -> set[int]:
         if parser.named[i] == at and (mains[i] or 2 * sizes[i] > sizes[0]):
             kept.add(i)
             at = i
+    tags = [0] * len(parser.named)
+    for _, line in lines:
+        tags[line.named] += line.tags
+    tags = within(parser.named, tags)
+    for i in sorted(parser.tools):
+        if parser.named[i] in kept and sizes[i] * tags[0] >= PROSE * sizes[0] * tags[i]:
+            kept.add(i)
     return kept
 
 
@@ -181,6 +204,10 @@ def main_text(html: str | None) -> str:
     content = ratio >= ratio.mean()
     regions = {line.region for (_, line), chosen in zip(lines, content) if chosen and line.region}
     if regions:
+        plain = Counter()
+        for text, line in lines:
+            plain[line.region] += len(text) - 2 * line.linked
+        regions |= {region for region, n in plain.items() if region and n > 0}
         return "\n\n".join(text for text, line in lines if line.region in regions)
     votes = [0] * len(parts)
     for (text, line), chosen in zip(lines, content):

@@ -28,6 +28,9 @@ BOILERPLATE = (
     "back to top|click here|read more"
 )
 
+# Punctuation that ends a sentence or a part of it, in Western, Chinese, Japanese, Arabic, Indic, Armenian and Ethiopic texts.
+CLOSING = r".!?:;,…\"'”’»)\]。！？：；，、．｡」』）】》〉؟؛،۔।॥։።"
+
 
 def covered_by_repeats(tokens: Column, size: int = WINDOW) -> Column:
     """Words that lie in a window of ``size`` words found twice or more in ``tokens``, first finds included.
@@ -61,7 +64,7 @@ def keep_line(line: Column) -> Column:
     noise = F.length(line) - F.length(F.translate(line, "!?#*$%&<>{}~^=_\\", ""))
     navigation = line.rlike(r"(?:\s[|»›·•]\s[^|»›·•]{0,60}){3,}")
     boilerplate = (F.length(line) <= 240) & line.rlike(f"(?i)\\b(?:{BOILERPLATE})\\b")
-    unfinished = line.rlike(r"^\s*+(?:\S++\s*+){1,3}$") & ~line.rlike(r"[.!?:;,…\"'”’»)\]]\s*$")
+    unfinished = line.rlike(r"^\s*+(?:\S++\s*+){1,3}$") & ~line.rlike(rf"[{CLOSING}]\s*$")
     return ~(navigation | unfinished | boilerplate | (noise * 10 > F.length(line)))
 
 

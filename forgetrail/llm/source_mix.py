@@ -54,19 +54,9 @@ def random_odds(key: Sequence[Column], seed: int) -> Column:
     return u / (1 - u)
 
 
-def mix_sources(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id",
-                weights: Sequence[int] = (5, 2, 1), max_copies: int = 3, seed: int = 7) -> DataFrame:
-    """Every document with how often the mix takes it.
-
-    Adds ``size``, ``source_size``, ``target`` (of the source), ``copies`` (0 to
-    ``max_copies``) and ``taken`` (``copies * size``); columns of these names
-    are replaced. Null sources form a source. Documents without words have size
-    0 and never count. Rows with the same key and size draw alike, so reruns
-    agree. An empty table gives an empty one.
-
-    A source may hold any share of all rows: the cut-off is found from sums per
-    bucket of the ranking, so rows are only ordered within their bucket.
-    """
+def ranked_by_bucket(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id",
+                     weights: Sequence[int] = (5, 2, 1), max_copies: int = 3, seed: int = 7) -> DataFrame:
+    """Every document with its source's plan and its rank there, which falls into one of about equally full buckets."""
     sized = docs.drop("source_size", "target", "copies", "taken").withColumn("size", size.cast("long"))
     favour = F.log1p(F.col("size").cast("double"))
     sources = sized.groupBy(F.col(source).alias("source")).agg(
@@ -82,12 +72,30 @@ def mix_sources(docs: DataFrame, size: Column, source: str = "source", key: str
     plan = broadcast_if_small(plan)
 
     chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("__part") * favour / F.col("__favour")))
-    ratio = random_odds([F.col(key), F.col("size")], seed) * (1 - chance) / chance
-    ranked = (
+    # The odds of the source's part as a whole, so that ranks spread over all buckets also if nearly nothing is taken.
+    odds = F.greatest(F.lit(1e-9), F.col("__part")) / (1 - F.col("__part"))
+    ratio = random_odds([F.col(key), F.col("size")], seed) * (1 - chance) / chance * odds
+    return (
         sized.join(plan, F.col(source).eqNullSafe(F.col("__source")))
         .withColumn("__rank", ratio / (1 + ratio))
         .withColumn("__bucket", F.floor(F.col("__rank") * BUCKETS).cast("int"))
     )
+
+
+def mix_sources(docs: DataFrame, size: Column, source: str = "source", key: str = "doc_id",
+                weights: Sequence[int] = (5, 2, 1), max_copies: int = 3, seed: int = 7) -> DataFrame:
+    """Every document with how often the mix takes it.
+
+    Adds ``size``, ``source_size``, ``target`` (of the source), ``copies`` (0 to
+    ``max_copies``) and ``taken`` (``copies * size``); columns of these names
+    are replaced. Null sources form a source. Documents without words have size
+    0 and never count. Rows with the same key and size draw alike, so reruns
+    agree. An empty table gives an empty one.
+
+    A source may hold any share of all rows: the cut-off is found from sums per
+    bucket of the ranking, so rows are only ordered within their bucket.
+    """
+    ranked = ranked_by_bucket(docs, size, source, key, weights, max_copies, seed)
     buckets = ranked.groupBy("__source", "__bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("__source").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = buckets.select(

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -35,6 +38,25 @@ def test_stages_in_order(spark, tmp_path):
     assert {r["doc_id"] for r in mixed.collect()} <= kept[3]
 
 
+CLASHING = ("copies", "size", "kept", "n_words", "clean_text", "target", "rest", "whole", "rows", "component_id")
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_any_further_columns_pass_through(spark, tmp_path, empty):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choice("aeioubdgklmnrst") for _ in range(6)) for _ in range(60)) + "." for _ in range(12)]
+    rows = [] if empty else [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").withColumns({c: F.lit(c) for c in CLASHING})
+    spark.createDataFrame([(1, "Compute 17 * 23 + 9.")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns, docs = docs.columns, corpus_pipeline.stored(stage(spark, docs, str(tmp_path)))
+        assert docs.columns == columns
+        assert docs.count() == len(rows) and all(r[c] == c for r in docs.collect() for c in CLASHING)
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    assert sorted(mixed.columns) == sorted(docs.columns) and mixed.count() == len(rows)
+    assert all(r["copies"] == 1 and r["size"] == "size" for r in mixed.collect())
+
+
 def test_repeated_rows_and_missing_ids(spark, tmp_path):
     rng = random.Random(7)
     a, b, c, question = (" ".join("".join(rng.choice("aeioubdgklmnrst") for _ in range(6)) for _ in range(60)) for _ in range(4))

@@ -22,6 +22,22 @@ def test_article_without_its_surroundings(around):
     assert main_text(around.format(ARTICLE)) == TEXT
 
 
+LONG = "A long paragraph of running text that holds what the page is about. " * 4
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<main><h1>A title</h1><article><p>{}</p></article></main>", ["A title", LONG]),
+    ("<article><p>{}</p></article><article><p>Short news.</p></article>", [LONG, "Short news."]),
+    ("<article><p>{}</p></article><article><a href=/>Next article</a></article>", [LONG]),
+    ("<article><p>{}</p><section class=search><p>How the search went on that day, in some detail and in plain words.</p></section></article>",
+     [LONG, "How the search went on that day, in some detail and in plain words."]),
+    ("<article><p>{}</p><div class=search><a href=/a><b>a</b></a> <a href=/b><b>b</b></a></div></article>", [LONG]),
+    ("<article><p>{}</p><div class='search comments'><p>A reader's comment that is as long as other text on the page here.</p></div></article>", [LONG]),
+])
+def test_articles_are_kept_whole(page, text):
+    assert main_text(page.format(LONG)) == "\n\n".join(t.strip() for t in text)
+
+
 def test_without_an_article_dense_lines_count():
     body = "<div><p>" + "</p><p>".join(["A long paragraph of running text that holds what the page is about. " * 4] * 3) + "</p></div>"
     links = "<ul>" + "".join(f"<li><a href=/{i}><b>L{i}</b></a></li>" for i in range(8)) + "</ul>"

@@ -128,3 +128,34 @@ def test_each_occurrence_has_its_own_values(spark):
     items = spark.createDataFrame([(7, QUESTION)], "item_id long, text string")
     found = decontaminate.find_leaks(docs, items, min_contained=0.85).collect()
     assert {r["doc_id"]: r["contained"] for r in found} == {1: 1.0, 2: 1.0, 3: 1.0}
+
+
+ARITHMETIC = ["12 * 3 + 4 * 5 - 6 / 2 = ?", "Compute 17 * 23 + 9.", "What is 12 + 34 + 56 + 78 + 90?", "Define mitosis"]
+
+
+def test_items_of_few_words_or_many_numbers_are_found_verbatim(spark):
+    texts = [*ARITHMETIC, *(f"Some {a.upper()} more words" for a in ARITHMETIC), "Tell me what is 1 2 3 and then stop", "What is 12 + 34 + 56 + 78 + 91?", "Compute 17 * 24 + 9.", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate([*ARITHMETIC, None, "?!"])), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()}
+
+    split = lambda text: re.findall(r"\w+", (text or "").lower())
+    inside = lambda item, text: item and any(text[i:i + len(item)] == item for i in range(len(text))) and (len(item) > 2 or item == text)
+    assert found == {(d, i) for d, text in enumerate(texts) for i, item in enumerate(ARITHMETIC) if inside(split(item), split(text))}
+    assert {(i, i) for i in range(4)} <= found and len(found) == 7
+
+
+def test_sentences_of_other_scripts_are_finished(spark):
+    # Made-up Chinese sentences, one a line.
+    text = "\n".join(f"这是第{i}个完整的句子，它讲述了一个故事。" for i in range(14))
+    judged = quality_rules.judge_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert judged["kept"] and judged["clean_text"] == text
+
+
+def test_a_source_held_to_its_cap_is_spread_over_buckets(spark):
+    rows = [(i, "a" if i < 3000 else "b", 10 if i < 3000 else 10_000) for i in range(3200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    mixed = source_mix.mix_sources(docs, F.col("words"))
+    assert {r["copies"] for r in mixed.filter("source = 'a'").select("copies").distinct().collect()} == {3}
+    ranked = source_mix.ranked_by_bucket(docs, F.col("words")).filter("source = 'a'").groupBy("__bucket").count()
+    assert ranked.agg(F.max("count")).first()[0] < 30
