@@ -2,11 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps,
 with the columns of its input; the last adds how many copies the mix takes.
+
+Any further columns pass through unchanged, whatever their names. Documents
+without text or words go in the first stage. Documents without an id stay,
+told apart by their text. An empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgetrail.llm.decontaminate import find_leaks
@@ -21,14 +25,22 @@ from forgetrail.llm.text import words
 PASSAGE_BYTES = 250
 
 
-def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
-    """``docs`` with column ``text`` as its text, its length brought up to date."""
-    return docs.withColumn("text", F.col(text)).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+ROW = "__row"
+
+
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a document as one, out of reach of the columns that an operator adds."""
+    return F.struct(*docs.columns).alias(ROW)
+
+
+def _with_text(docs: DataFrame, text: str) -> DataFrame:
+    """The rows in ``docs`` with column ``text`` as their text, its length brought up to date."""
+    return docs.select(F.col(ROW).withField("text", F.col(text)).withField("n_chars", F.length(text).cast("long")).alias(ROW)).select(f"{ROW}.*")
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop failing lines, and documents that the quality rules reject."""
-    return _with_text(judge_lines(docs).filter("kept"), "clean_text", docs.columns)
+    return _with_text(judge_lines(docs.select("text", _whole(docs))).filter("kept"), "clean_text")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -52,8 +64,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut later copies of passages of about 40 words or more; a document with no word left goes. Expects one row per document."""
     keyed = _keyed(docs)
     spans = repeated_spans(keyed, length=PASSAGE_BYTES, key="__key").select("__key", F.col("text").alias("whole"), "spans")
-    rest = spans.select("__key", remaining_text(F.col("whole"), F.col("spans")).alias("rest")).filter(F.size(words(F.col("rest"))) > 0)
-    return _with_text(keyed.drop("text").join(rest, "__key"), "rest", docs.columns)
+    rest = spans.select("__key", remaining_text(F.col("whole"), F.col("spans")).alias("__text")).filter(F.size(words(F.col("__text"))) > 0)
+    merged = keyed.drop("text").join(rest, "__key").withColumnRenamed("__text", "text").withColumn("n_chars", F.length("text").cast("long"))
+    return merged.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +77,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents so that the sources reach their target weights; ``copies`` says how often."""
-    mixed = mix_sources(docs, F.size(words(F.col("text"))))
-    return mixed.filter("copies > 0").select(*docs.columns, "copies")
+    """Take documents so that the sources reach their target weights; ``copies`` says how often, in place of a column of that name."""
+    docs = docs.drop("copies")
+    mixed = mix_sources(docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("size"), _whole(docs)), F.col("size"))
+    return mixed.filter("copies > 0").select(f"{ROW}.*", "copies")
 
 
 STAGES = [
