@@ -48,6 +48,14 @@ def test_what_follows_a_document_makes_its_piece_corrupt(spark):
     assert ["".join(t) for _, t in sorted(texts.items())] == odd
 
 
+def test_a_fault_inside_a_document_makes_it_corrupt(spark):
+    # Made-up archive text: cut off inside a name or value before a line end, a comma too many, and a bare word.
+    odd = ['{"type":"A","actor_a\n', '{"type":"A","actor":"x\n}', '{"type":"A",}', '{"type":"A","actor":nope,"url":"b"}', '{"type":"A","actor":"x\ny"}']
+    raw, bad = decode(spark, [(f"2013-01-01-{i}.json.gz", text) for i, text in enumerate(odd)])
+    assert raw.count() == 0
+    assert {r["file_name"] for r in bad.collect()} == {f"2013-01-01-{i}.json.gz" for i in range(len(odd))}
+
+
 def test_one_per_line_multiline_and_blank_pieces(spark):
     text = '{"type":"A",\n "actor":{"login":"z"}}\n\n  {"type":"B"}\n'
     raw, bad = decode(spark, [("2013-01-01-10.json.gz", text)])
