@@ -3,16 +3,19 @@
 1. A document is the set of its 5-word shingles. Documents with equal sets are
    represented by the one with the smallest key.
 2. A MinHash signature estimates the similarity of two sets; representatives
-   that agree in a whole band of it are candidates. Candidates are grouped into
-   clusters by linking each to one document of its band, not by listing pairs.
-3. Inside a cluster, signatures are compared batch by batch. A pair is dropped
+   that agree in a whole band of it are candidates.
+3. Candidates are compared batch by batch of their signatures. A pair is dropped
    as soon as the posterior probability that it is similar enough falls under
    the chosen miss probability; the others are compared on their full sets,
    unless they are connected already. Only links that connect something leave
    the task.
 
-Clusters are dealt out in pairs of blocks of bounded size, so no task holds a
-whole large cluster, and no pair is left out.
+Pairs are not listed. First every document meets one centre of each of its
+bands, a few times with other centres, which connects most groups at a cost that
+grows with their size. Bands whose documents are connected by then are done. The
+documents of the others meet all that share a band with them, except within the
+largest connected part. Both steps deal documents out in blocks of bounded size,
+so no task holds a whole large group, and no pair is left out.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ SHINGLE = 5
 BANDS, ROWS = 24, 6
 BATCH = 24
 BLOCK = 512
+CENTRE_TURNS = 2
 MISS = 1e-4
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -86,9 +90,15 @@ def least_matches(similarity: float, miss: float) -> tuple[int, ...]:
     return tuple(out)
 
 
-def links_between(keys: list, sets: list[np.ndarray], signatures: np.ndarray, left: int, similarity: float) -> Iterator[tuple]:
-    """Links that connect documents, each document before ``left`` against the later ones, or all pairs if ``left`` is all."""
-    parent = list(range(len(keys)))
+def links_between(
+    keys: list, components: list, sets: list[np.ndarray], signatures: np.ndarray, left: int, similarity: float
+) -> Iterator[tuple]:
+    """Links that connect documents of different components.
+
+    Each document before ``left`` meets the later ones, or all meet each other if ``left`` is all.
+    """
+    first: dict = {}
+    parent = [first.setdefault(c, i) for i, c in enumerate(components)]
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -124,6 +134,57 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["key", "n_shingles", "same", "bands"])
 
 
+def _unfinished(members: DataFrame) -> DataFrame:
+    """Rows of the bands whose documents aren't all connected yet."""
+    bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(bands.filter("low < high").select("band"), "band", "left_semi")
+
+
+def _around_centres(members: DataFrame, turn: int) -> DataFrame:
+    """Deal out each band's documents to be compared with one of them, another one each turn.
+
+    Block 0 of a group is the centre, which goes along with every block of the others.
+    """
+    order = F.xxhash64("key", F.lit(turn))
+    centres = members.groupBy("band").agg(F.min_by(F.struct("key", "component"), F.struct(order, "key")).alias("centre"))
+    met = stored(
+        members.join(centres, "band").filter("component != centre.component")
+        .select("key", "component", F.col("centre.key").alias("cluster"), F.col("centre.component").alias("of_centre")).distinct()
+    )
+    sizes = met.groupBy("cluster", "of_centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    others = met.join(sizes.drop("of_centre"), "cluster").withColumn("block", 1 + F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    others = others.select("key", "component", "cluster", "block", F.lit(0).alias("i"), F.col("block").alias("j"))
+    return others.union(sizes.select(
+        F.col("cluster").alias("key"), F.col("of_centre").alias("component"), "cluster", F.lit(0).alias("block"),
+        F.lit(0).alias("i"), F.explode(F.sequence(F.lit(1), "blocks")).alias("j"),
+    ))
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Deal out all documents that are joined by bands in pairs of blocks, but none within a cluster's largest component.
+
+    That component's blocks come last and only meet the blocks before them.
+    """
+    centres = members.groupBy("band").agg(F.min("key").alias("centre"))
+    clusters = connected_components(members.join(centres, "band").select(F.col("key").alias("a"), F.col("centre").alias("b")))
+    keys = members.select("key", "component").distinct().join(clusters.toDF("key", "cluster"), "key", "left")
+    keys = stored(keys.withColumn("cluster", F.coalesce("cluster", "key")))
+
+    sizes = keys.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("cluster").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest"))
+    large, blocks = F.col("all") > BLOCK, lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.select(
+        "cluster", F.when(large, F.col("largest.component")).alias("apart"),
+        F.when(large, blocks(F.col("all") - F.col("largest.n"))).otherwise(1).alias("before"),
+        F.when(large, blocks(F.col("largest.n"))).otherwise(0).alias("behind"),
+    )
+    place, is_apart = F.xxhash64("key"), F.col("component").eqNullSafe(F.col("apart"))
+    block = F.when(is_apart, F.col("before") + F.pmod(place, F.greatest("behind", F.lit(1)))).otherwise(F.pmod(place, "before"))
+    met = F.sequence(F.lit(0), F.when(is_apart, F.col("before")).otherwise(F.col("before") + F.col("behind")) - 1)
+    dealt = keys.join(sizes, "cluster").select("key", "component", "cluster", block.cast("int").alias("block"), F.explode(met).alias("other"))
+    return dealt.select("key", "component", "cluster", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)`` per document: the smallest key it is linked to, directly or through others.
 
@@ -137,28 +198,24 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id
     copies = sketches.filter("same is not null and key is not null").groupBy("same").agg(F.min("key").alias("first"), F.min_by("bands", "key").alias("bands"))
     copies = stored(copies)
 
-    banded = copies.select("first", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("first").alias("centre"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    near = banded.join(centres, "band").select(F.col("first").alias("a"), F.col("centre").alias("b"))
-    clusters = connected_components(near)
-    clusters = stored(clusters.union(clusters.select("component", "component").distinct()).toDF("key", "cluster"))
-
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "key", "cluster", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
-    )
-    paired = texts.join(broadcast_if_small(dealt), "key")
-
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["block", "key"])
         sets = [shingles(text) for text in group["text"]]
         left = int((group["block"] == group["i"]).sum())
-        found = links_between(group["key"].tolist(), sets, np.array([signature(s) for s in sets]), left, similarity)
+        signatures = np.array([signature(s) for s in sets])
+        found = links_between(group["key"].tolist(), group["component"].tolist(), sets, signatures, left, similarity)
         return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
-    links = paired.groupBy("cluster", "i", "j").applyInPandas(verify, "a long, b long")
-    linked = connected_components(links)
+    banded = copies.select(F.col("first").alias("key"), F.explode("bands").alias("band"), F.col("first").alias("component"))
+    members, links = stored(_unfinished(banded)), None
+    for turn in range(CENTRE_TURNS + 1):
+        dealt = _around_centres(members, turn) if turn < CENTRE_TURNS else _all_pairs(members)
+        found = texts.join(broadcast_if_small(dealt), "key").groupBy("cluster", "i", "j").applyInPandas(verify, "a long, b long")
+        links = stored(found if links is None else links.union(found))
+        linked = connected_components(links)
+        if turn < CENTRE_TURNS:
+            now = members.drop("component").join(linked.toDF("key", "component"), "key", "left")
+            members = stored(_unfinished(now.withColumn("component", F.coalesce("component", "key"))))
     first = copies.select("same", "first").join(linked, F.col("first") == F.col("node"), "left")
     first = first.select("same", F.coalesce("component", "first").alias("component_id"))
     return sketches.join(first, "same", "left").select(

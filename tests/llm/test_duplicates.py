@@ -47,6 +47,26 @@ def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch, block):
     assert [found[i] for i in range(len(texts))] == groups_by_all_pairs(texts, 0.8)
 
 
+def test_a_chain_of_copies_of_copies_is_one_group(spark, monkeypatch):
+    """Each text is like the next one only, so no centre is like all of its band, and blocks must meet each other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    texts = [" ".join(f"w{k}" for k in range(3 * i, 3 * i + 60)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, similarity=0.85).collect()}
+    assert set(found.values()) == {0} and len(found) == 40
+
+
+def test_most_of_a_hot_group_meets_its_centres_only(spark):
+    """2,000 copies that each differ in one word: what is dealt out grows with the group, and its later steps are empty."""
+    words = [f"w{k}" for k in range(200)]
+    texts = [" ".join([*words[:i % 200], f"x{i}", *words[i % 200 + 1:]]) for i in range(2000)]
+    members = spark.createDataFrame([(i, 7, i) for i in range(2000)], "key long, band long, component long")
+    assert near_duplicates._around_centres(members, 0).count() == 1999 + 4
+    assert near_duplicates._unfinished(members.withColumn("component", F.lit(0))).count() == 0
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs, similarity=0.85).collect()} == {0}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
