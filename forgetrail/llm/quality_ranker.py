@@ -49,11 +49,12 @@ class Ranker:
     scale: float
 
     def score(self, text: Column) -> Column:
-        """0 to 1, 0.5 at the threshold; defined for every text, null and empty ones included."""
+        """0 to 1, 0.5 at the threshold. A null text, or one without words, has nothing to rate and scores 0."""
         worth = F.aggregate(
             F.zip_with(features(text), F.array(*map(F.lit, self.weights)), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b
         )
-        return 1 / (1 + F.exp(F.greatest(F.lit(-500.0), F.least(F.lit(500.0), (self.threshold - worth) / self.scale))))
+        score = 1 / (1 + F.exp(F.greatest(F.lit(-500.0), F.least(F.lit(500.0), (self.threshold - worth) / self.scale))))
+        return F.when(text.rlike(r"[^\x20\x09-\x0D]"), score).otherwise(0.0)
 
 
 def fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, steps: int = 25, ridge: float = 1e-3, seed: int = 0) -> np.ndarray:
@@ -75,7 +76,7 @@ def learn_ranker(docs: DataFrame, labels: DataFrame, text: str = "text", key: st
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
     their key: the fit runs on the driver. Null labels and keys are ignored. If
-    one of the labels is missing, every document scores 0.5.
+    one of the labels is missing, every document with a word scores 0.5.
     """
     marked = labels.select(F.col(key).alias("__key"), F.col(label).alias("__label")).filter(F.col("__label").isin(0, 1) & F.col("__key").isNotNull())
     chosen = marked.orderBy(F.xxhash64("__key"), "__key").limit(max_labelled)

@@ -48,6 +48,13 @@ def test_a_single_label_scores_one_half(spark, docs):
     assert {r[0] for r in docs.select(ranker.score(F.col("text"))).distinct().collect()} == {0.5}
 
 
+def test_texts_without_words_have_no_quality(spark):
+    ranker = quality_ranker.Ranker((0.0,) * len(quality_ranker.FEATURES), threshold=-10.0, scale=1.0)
+    rows = spark.createDataFrame([(None,), ("",), (" \n\t",), ("word",)], "text string").select("text", ranker.score(F.col("text")).alias("score"))
+    scores = {r["text"]: r["score"] for r in rows.collect()}
+    assert scores.pop("word") > 0.99 and set(scores.values()) == {0.0}
+
+
 def test_base_scores_are_exact_and_the_model_beats_them(docs, monkeypatch):
     monkeypatch.setattr(text_model, "MAX_FREQUENT", 40)
     rows = {r["doc_id"]: r["text"].encode().lower().decode().split() + ["\n"] for r in docs.collect()}
