@@ -1,42 +1,45 @@
 """A language model by online logistic context mixing, and the scores it gives to texts.
 
-Words are spelled byte by byte and bit by bit, with an end mark. For each bit,
-several predictors look up how often 0 and 1 followed their context: the last
-one to five bytes of the word, hashed into tables of fixed size. The
-predictions are combined in the logistic domain with weights; how often the
-context of three bytes was seen selects the set of weights (the gate). The
-weights are learned online, word after word, and an adaptive map from predicted
-to observed frequencies refines the result.
-
-Spelling is for words that are new or rare; a word's own frequency is the other
-expert, and the share of words that occur once says how far to trust spelling.
-Frequencies are kept per language. Which language a text is in shows as it goes
-on: its probability is the mean over languages, weighted by their share.
+A text is a row of binary decisions. A frequent word is a path in a code tree,
+short for the most frequent ones; every other word takes the path of its first
+byte and is then spelled byte by byte and bit by bit, with an end mark.
+
+For each decision, several predictors look up how often 0 and 1 followed their
+context. In running text these are nothing, the last word, the last two words
+and the last but one; in spelling, the last one to five bytes of the word.
+Contexts are hashed into tables of fixed size. The predictions are combined in
+the logistic domain with weights; how often the contexts were seen selects the
+set of weights (the gate). The weights are learned online, text after text and
+word after word, and an adaptive map from predicted to observed frequencies
+refines the result.
+
+A rare word's own frequency is a second expert beside its spelling; the share of
+rare words with its first byte that occur once says how far to trust spelling.
 
 A text's score is the log10 probability of its words and its end, so its bits
-per byte follow. The words of a corpus repeat: everything is learned and
-predicted once per distinct word. Tables and weights have fixed sizes; the word
-counts, which grow with the corpus, never leave Spark.
+per byte follow. Tables and weights have fixed sizes; the word counts, which
+grow with the corpus, never leave Spark.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgetrail.llm.running_words import END_OF_TEXT, FIRST_BYTES, CodeTree, RunningModel, learn_running_text, texts_in_runs
 from forgetrail.sinks.intermediate import stored
-from forgetrail.llm.text import lower_ascii, words
 
-END_OF_TEXT = "\n"
 SMOOTHING = 0.1
-MAX_FREQUENT = 400_000
-
-MAX_LANGUAGES = 15
+LOG10_2 = float(np.log10(2))
+MAX_FREQUENT = 1 << 18
+MAX_COUNTED = 200_000
 
 PREDICTORS = (1, 2, 3, 4, 5)  # bytes of context
 GATING = PREDICTORS.index(3)
@@ -57,8 +60,8 @@ class CodedWords:
     contexts: list[np.ndarray]
 
     @classmethod
-    def of(cls, tokens: list[str]) -> CodedWords:
-        coded = [t.encode("utf-8", "replace") + b" " if t != END_OF_TEXT else b"\n" for t in tokens]
+    def of(cls, tokens: list[bytes]) -> CodedWords:
+        coded = [t + b" " if t != END_OF_TEXT else t for t in tokens]
         sizes = np.array([len(c) for c in coded])
         starts = np.cumsum(sizes) - sizes
         codes = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint64)
@@ -117,22 +120,22 @@ class WordModel:
         observed = self.seen[gate, _step(logit)]
         return np.clip((p + (observed[:, 1] + 4 * p) / (observed.sum(axis=1) + 4)) / 2, 1e-7, 1 - 1e-7)
 
-    def log10_probability(self, tokens: list[str], predictions: Predictions) -> np.ndarray:
-        """Of each word, its end mark included."""
+    def log10_probability(self, tokens: list[bytes], predictions: Predictions) -> np.ndarray:
+        """Of each word given its first byte, its end mark included."""
         coded = CodedWords.of(tokens)
         total = np.zeros(len(coded.codes))
         for bit, slots in coded.bits():
             logits, gate = predictions.at(slots)
             p = self.refined(self.mixed(logits, gate), gate)
             total += np.log10(np.where(bit == 1, p, 1 - p))
-        return np.add.reduceat(total, coded.starts) if len(tokens) else total
+        return np.add.reduceat(total, coded.starts) - total[coded.starts] if len(tokens) else total
 
 
 def _step(logit: np.ndarray) -> np.ndarray:
     return np.rint((logit + 14) * (STEPS - 1) / 28).astype(np.int64)
 
 
-def _parts(batch: pd.DataFrame) -> Iterator[list[str]]:
+def _parts(batch: pd.DataFrame) -> Iterator[list[bytes]]:
     for i in range(0, len(batch), BATCH_WORDS):
         yield batch["token"].iloc[i:i + BATCH_WORDS].tolist()
 
@@ -193,65 +196,99 @@ def learn_words(vocabulary: DataFrame) -> WordModel:
     return WordModel(model.counts, averaged.astype(np.float32), seen.astype(np.float32))
 
 
-def tokens(text: Column) -> Column:
-    """Words of a text, A-Z in lower case, and an end mark."""
-    return F.array_append(words(lower_ascii(text)), F.lit(END_OF_TEXT))
-
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences in the learned texts per distinct word, summed over many texts at a time."""
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"token": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
 
-def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    counts: Counter[bytes] = Counter()
+    for batch in batches:
+        learned = batch.column("learn").to_pylist()
+        for first, sizes, tokens in texts_in_runs(batch.column("text")):
+            start = 0
+            for learn, size in zip(learned[first:], sizes):
+                if learn:
+                    counts.update(tokens[start:start + size])
+                else:
+                    for token in tokens[start:start + size]:
+                        counts.setdefault(token, 0)
+                start += size
+            if len(counts) > MAX_COUNTED:
+                yield rows()
+                counts.clear()
+    yield rows()
+
+
+def _read_texts(docs: DataFrame, frequent: dict[bytes, int], base: np.ndarray, known: np.ndarray, model: RunningModel) -> DataFrame:
+    """Per text: sums over its frequent words, the score of its running words, and the list of its rare ones."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, sizes, tokens in texts_in_runs(batch.column("text")):
+                symbols = np.array([frequent.get(t, t[0]) for t in tokens], np.int64)
+                starts = np.cumsum(sizes) - sizes
+                rare = np.flatnonzero(symbols < FIRST_BYTES)
+                ends = np.searchsorted(rare, np.append(starts, len(symbols)))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("key").slice(first, len(sizes)), pa.array(np.asarray(sizes, np.int64) - np.diff(ends)),
+                    *[pa.array(np.add.reduceat(v, starts)) for v in (known[symbols], base[symbols], model.log10_probability(symbols))],
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([tokens[i] for i in rare], pa.binary())),
+                ], ["key", "n_tokens", "n_known", "base_score", "score", "rare"])
+
+    key = docs.schema["key"].dataType.simpleString()
+    return docs.select("key", "text").mapInArrow(read, f"key {key}, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
+
+
+def score_texts(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of every document under a model of those where ``learn_from`` holds.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens that occur in the learned
     texts), ``train_tokens``, ``base_score`` (sum of log10 frequencies, smoothed
-    by 0.1) and ``score``. A null or empty text is its end mark alone. Rows with
-    equal keys are scored as one text. ``lang`` only groups the learned texts:
-    the ``MAX_LANGUAGES`` most frequent are told apart, the others and null are one group.
+    by 0.1) and ``score``. Tokens are the words, A-Z in lower case, and an end
+    mark; a null or empty text is its end mark alone. Rows with equal keys are
+    scored as one document.
 
-    Words that make up more than one in ``MAX_FREQUENT`` of all are broadcast,
-    so they neither travel nor pile up in a task; there can't be more of them
-    than that. The others meet their scores in a join.
+    Words that make up more than one in ``MAX_FREQUENT`` of all are frequent;
+    there can't be more of them than that, and every task knows them. The others
+    meet their scores in a join.
     """
-    learn = F.coalesce(learn_from, F.lit(False))
-    counted = docs.filter(learn & F.col(lang).isNotNull()).groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES)
-    group = F.lit(0)
-    languages = [r[0] for r in counted.collect()]
-    for i, name in enumerate(languages, 1):
-        group = F.when(F.col(lang) == name, i).otherwise(group)
-    each = docs.select(F.col(key).alias("key"), F.when(learn, group).alias("group"), F.explode(tokens(F.col(text))).alias("token"))
-    groups = range(len(languages) + 1)
-    vocabulary = stored(each.groupBy("token").agg(F.count("group").alias("n"), *[F.count_if(F.col("group") == g).alias(f"n{g}") for g in groups]))
-    totals = vocabulary.filter("n > 0").agg(
-        F.count("*").alias("v"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["n", *(f"n{g}" for g in groups)]],
-        *[F.count_if(F.col(f"n{g}") == 1).alias(f"once{g}") for g in groups],
-    ).first()
-    model = learn_words(vocabulary.filter("n > 0").select("token"))
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(learn_from, F.lit(False)).alias("learn"), F.col(text).cast("binary").alias("text"))
+    counted = texts.select("learn", "text").mapInArrow(_count_words, "token binary, n long")
+    vocabulary = stored(counted.groupBy("token").agg(F.sum("n").alias("n")))
+    n, v = vocabulary.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    often = (F.col("n") * MAX_FREQUENT > n) | (F.col("token") == F.lit(END_OF_TEXT))
+    table = vocabulary.filter(often).orderBy(F.desc("n"), "token").toArrow()
+    rare = vocabulary.filter(~often)
+    n_rare, once = np.zeros((2, FIRST_BYTES), np.int64)
+    for first, total, single in rare.groupBy(F.substring("token", 1, 1)).agg(F.sum("n"), F.count_if(F.col("n") == 1)).collect():
+        n_rare[first[0]], once[first[0]] = total, single
+    counts = np.concatenate([np.zeros(FIRST_BYTES, np.int64), table["n"].to_numpy()])
+    frequent = {token: i for i, token in enumerate(table["token"].to_pylist(), FIRST_BYTES)}
+    frequent.setdefault(END_OF_TEXT, END_OF_TEXT[0])
+    frequency = lambda c: np.log10((c + SMOOTHING) / (n + SMOOTHING * (v + 1)))
+    base, known = frequency(counts), (counts > 0).astype(np.int64)
+    base[:FIRST_BYTES] = 0
+    tree = CodeTree.of(np.concatenate([n_rare, counts[FIRST_BYTES:]]))
+    running = learn_running_text(texts.filter("learn").select("text"), frequent, tree, frequent[END_OF_TEXT])
+    read = stored(_read_texts(texts, frequent, base, known, running))
+
+    spelling = learn_words(vocabulary.filter("n > 0").select("token"))
+    new = np.minimum(0.5, np.maximum(once, 1) / np.maximum(n_rare, 1))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        predictions = model.predictions()
+        predictions = spelling.predictions()
         for batch in batches:
-            yield batch.assign(spelled=np.concatenate([model.log10_probability(part, predictions) for part in _parts(batch)]) if len(batch) else 0.0)
-
-    def in_group(g: int) -> Column:
-        size, n = totals[f"n{g}"], F.col(f"n{g}")
-        new = min(0.5, max(1, totals[f"once{g}"]) / max(1, size))
-        known = F.log10((1 - new) * n / max(1, size) + new * F.pow(F.lit(10.0), "spelled"))
-        return F.when(n > 0, known).otherwise(float(np.log10(new)) + F.col("spelled"))
-
-    n, v = totals["n"], totals["v"]
-    used = [g for g in groups if totals[f"n{g}"]] or [0]
-    base = F.log10((F.col("n") + SMOOTHING) / (n + SMOOTHING * (v + 1)))
-    spelled = vocabulary.mapInPandas(spell, f"{vocabulary.schema.simpleString()[7:-1].replace(':', ' ')}, spelled double")
-    scored = stored(spelled.select("token", "n", (F.col("n") > 0).cast("long").alias("n_known"), base.alias("base_score"), *[in_group(g).alias(f"s{g}") for g in used]))
-    often = F.col("n") * MAX_FREQUENT > n
-    frequent = docs.sparkSession.createDataFrame(scored.filter(often).drop("n").toArrow())
-
-    names = ["n_known", "base_score", *(f"s{g}" for g in used)]
-    sums = lambda rows: rows.groupBy("key").agg(F.count("*").alias("n_tokens"), *[F.sum(c).alias(c) for c in names])
-    looked_up = each.select("key", "token").join(F.broadcast(frequent), "token", "left")
-    rare = looked_up.filter("n_known is null").select("key", "token").join(scored.filter(~often).drop("n"), "token")
-    both = sums(looked_up.filter("n_known is not null")).union(sums(rare)).groupBy("key").agg(*[F.sum(c).alias(c) for c in ["n_tokens", *names]])
-
-    most = F.greatest(*[F.col(f"s{g}") for g in used], F.lit(float("-inf")))
-    mean = sum((F.pow(F.lit(10.0), F.col(f"s{g}") - most) * (totals[f"n{g}"] / max(1, n)) for g in used), F.lit(0.0))
-    score = most + F.log10(mean) if n else most
-    return both.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", score.alias("score"))
+            for i in range(0, len(batch), BATCH_WORDS):
+                part = batch.iloc[i:i + BATCH_WORDS]
+                words, count = part["token"].tolist(), part["n"].to_numpy()
+                first = np.array([w[0] for w in words])
+                spelled = np.log10(new[first]) + spelling.log10_probability(words, predictions)
+                own = np.log10(np.maximum((1 - new[first]) * count / np.maximum(n_rare[first], 1), 1e-300))
+                score = np.where(count > 0, np.logaddexp2(own / LOG10_2, spelled / LOG10_2) * LOG10_2, spelled)
+                yield pd.DataFrame({"token": words, "n_tokens": 1, "n_known": (count > 0).astype(int), "base_score": frequency(count), "score": score})
+
+    scored = rare.mapInPandas(spell, "token binary, n_tokens long, n_known long, base_score double, score double")
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    sums = lambda rows: rows.groupBy("key").agg(*[F.sum(c).alias(c) for c in names])
+    both = sums(read.select("key", F.explode("rare").alias("token")).join(scored, "token")).union(read.select("key", *names))
+    return sums(both).select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")

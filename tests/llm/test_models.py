@@ -68,3 +68,14 @@ def test_base_scores_are_exact_and_the_model_beats_them(docs, monkeypatch):
         assert r["score"] < 0
         held_out_gain += (r["score"] - r["base_score"]) * (r["doc_id"] % 10 == 0)
     assert held_out_gain > 0
+
+
+def test_words_in_order_score_higher_than_shuffled(spark):
+    rng = random.Random(3)
+    parts = [["the", "a", "every"], ["old", "small", "red"], ["fox", "dog", "mill"], ["sees", "likes", "finds"], ["me", "us", "them"]]
+    texts = [[rng.choice(part) for _ in range(8) for part in parts] for _ in range(300)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    rows += [(1000 + i, " ".join(rng.sample(words, len(words)))) for i, words in enumerate(texts[:20])]
+    scored = text_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id").between(20, 999)).collect()
+    score, base = ({r["doc_id"]: r[c] for r in scored} for c in ("score", "base_score"))
+    assert all(score[i] > score[1000 + i] + 5 and base[i] == pytest.approx(base[1000 + i]) for i in range(20))
